@@ -38,7 +38,20 @@ def trip_rules() -> list[tuple[str, Column]]:
     ]
 
 
-RULE_NAMES = [name for name, _ in trip_rules()]
+# Names of the rules above, in the same order.
+RULE_NAMES = [
+    "pickup_not_null",
+    "dropoff_not_null",
+    "pickup_zone_not_null",
+    "dropoff_zone_not_null",
+    "miles_at_least_0",
+    "miles_at_most_500",
+    "fare_at_least_0",
+    "fare_at_most_10000",
+    "dropoff_after_pickup",
+    "pickup_not_before_request",
+    "licence_known",
+]
 
 
 def passes(rule: Column) -> Column:

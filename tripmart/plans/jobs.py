@@ -264,7 +264,7 @@ def gold_month_refresh(spark: SparkSession, data_dir: str, source_file: str | No
     months = affected_months(inputs.landed, name)
     refresh_gold_months(inputs, paths, months)
     mart = layers.read_mart(spark, paths["daily_borough"], "daily_borough")
-    return mart.join(months, ["year", "month"], "left_semi")
+    return mart.join(months, ["year", "month"], "left_semi").select(*mart.columns)
 
 
 def silver_month_refresh(spark: SparkSession, data_dir: str, source_file: str | None = None) -> DataFrame:
@@ -276,7 +276,8 @@ def silver_month_refresh(spark: SparkSession, data_dir: str, source_file: str |
     path = _built_silver(spark, inputs, "silver")
     months = affected_months(inputs.landed, name)
     refresh_silver_months(inputs, path, months)
-    return layers.read_silver(spark, path).join(months, ["year", "month"], "left_semi")
+    silver = layers.read_silver(spark, path)
+    return silver.join(months, ["year", "month"], "left_semi").select(*silver.columns)
 
 
 def _clustered_mart(spark: SparkSession, data_dir: str, name: str, cols: list[str],
@@ -362,12 +363,11 @@ def weekday_revenue_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_insight_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """All seven reports over the serving copies of freshly built marts."""
-    _, paths = _gold(spark, data_dir)
-    stage = new_run_folder(spark, "stage")
+    exports = _export(spark, data_dir)
+    stage = os.path.dirname(next(iter(exports.values())))
     loaded = {}
     for name in MART_NAMES:
-        export = os.path.join(stage, name)
-        export_parquet(spark.read.parquet(paths[name]), export)
+        export = exports[name]
         table = serving.SERVING_TABLES[name]
         back, _ = serving.load_serving(spark, spark.read.parquet(export), table,
                                        os.path.join(stage, "serving", table.name), by_name=name != "daily_borough")
@@ -378,13 +378,15 @@ def run_insight_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ export, serving
 
 
-def _export(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    _, paths = _gold(spark, data_dir)
+def _export(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> dict[str, str]:
+    """Export marts built from one checkpointed trip cube straight to unpartitioned folders."""
+    inputs = _inputs(spark, data_dir)
+    built = layers.marts(inputs, checkpoint_cube=True)
     stage = new_run_folder(spark, "stage")
     exports = {}
-    for name in MART_NAMES:
+    for name in names or MART_NAMES:
         exports[name] = os.path.join(stage, name)
-        export_parquet(layers.read_mart(spark, paths[name], name), exports[name])
+        export_parquet(built[name], exports[name])
     return exports
 
 
@@ -406,7 +408,7 @@ def list_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load(spark: SparkSession, data_dir: str, name: str, by_name: bool) -> tuple[DataFrame, DataFrame]:
-    exports = _export(spark, data_dir)
+    exports = _export(spark, data_dir, [name])
     table = serving.SERVING_TABLES[name]
     dest = os.path.join(new_run_folder(spark, "serving"), table.name)
     return serving.load_serving(spark, spark.read.parquet(exports[name]), table, dest, by_name=by_name)

@@ -166,7 +166,11 @@ def write_marts(built: dict[str, DataFrame], root: str, names: list[str] | None
     paths = {}
     for name in names or MART_NAMES:
         path = os.path.join(root, name)
-        write_table(built[name], path, MART_PARTITIONS[name])
+        parts = MART_PARTITIONS[name]
+        # Marts are aggregates (days x zone pairs at most), so gathering each
+        # partition into one task is cheap and writes one file per partition
+        # instead of one per task and partition.
+        write_table(built[name].repartition(*parts), path, parts)
         paths[name] = path
     return paths
 
