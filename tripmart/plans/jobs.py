@@ -9,6 +9,8 @@ folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+from tripmart.session import save_point
+
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -243,15 +245,18 @@ def build_gold_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_marts_with_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mart's trips and revenue against silver's; extra trips expose repeated zone ids."""
     inputs = _inputs(spark, data_dir)
-    cube = trip_cube(layers.silver_trips(inputs)).checkpoint(eager=True)
+    cube = save_point(trip_cube(layers.silver_trips(inputs)))
     built = build_marts(None, layers.zone_dimension(inputs), cube=cube)
-    silver = cube.agg(F.coalesce(F.sum("trips"), F.lit(0)).cast("long").alias("silver_trips"),
-                      F.sum("amount_sum").cast("decimal(38,2)").alias("silver_revenue"))
+    # Silver's totals are two numbers, read once from the saved cube.
+    silver = cube.agg(F.coalesce(F.sum("trips"), F.lit(0)).cast("long").alias("trips"),
+                      F.sum("amount_sum").cast("decimal(38,2)").alias("revenue")).first()
     parts = [mart_totals(built[name]).select(F.lit(name).alias("table_name"), "*") for name in MART_NAMES]
     totals = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return totals.crossJoin(silver).select(
-        "table_name", "mart_trips", "mart_revenue", "silver_trips", "silver_revenue",
-        (F.col("mart_trips") - F.col("silver_trips")).alias("extra_trips"))
+    return totals.select(
+        "table_name", "mart_trips", "mart_revenue",
+        F.lit(silver["trips"]).cast("long").alias("silver_trips"),
+        F.lit(silver["revenue"]).cast("decimal(38,2)").alias("silver_revenue"),
+        (F.col("mart_trips") - F.lit(silver["trips"])).cast("long").alias("extra_trips"))
 
 
 def gold_month_refresh(spark: SparkSession, data_dir: str, source_file: str | None = None) -> DataFrame:

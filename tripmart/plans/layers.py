@@ -7,6 +7,8 @@ them read back.
 
 from __future__ import annotations
 
+from tripmart.session import save_point
+
 import logging
 import os
 from dataclasses import dataclass
@@ -19,6 +21,7 @@ from tripmart.operators.landings import current_landings
 from tripmart.operators.marts import build_marts, trip_cube
 from tripmart.operators.normalize import clean_zones, normalize_trips
 from tripmart.operators.quality import all_rules_pass, zone_key_quality
+from tripmart.operators.sizing import spread_thin_input
 from tripmart.schemas import (
     BRONZE_TRIPS,
     MART_PARTITIONS,
@@ -45,6 +48,7 @@ class Inputs:
     landed: DataFrame
     zones: DataFrame
     folder: str | None = None
+    _scan_partitions: int | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Inputs":
@@ -54,13 +58,27 @@ class Inputs:
         zones = spark.read.parquet(os.path.join(folder, "zone_lookup.parquet")).select(*RAW_ZONES.fieldNames())
         return cls(spark, landed, zones, folder)
 
+    @property
+    def scan_partitions(self) -> int:
+        """How many tasks the scan of the landed trips is split into (planning only, no job)."""
+        if self._scan_partitions is None:
+            self._scan_partitions = self.landed.rdd.getNumPartitions()
+        return self._scan_partitions
+
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(os.path.join(self.folder, f"{name}.parquet"))
 
 
 def current_rows(inputs: Inputs) -> DataFrame:
-    """Rows of the latest landing of every file, all 28 landed columns."""
-    return current_landings(inputs.landed)
+    """Rows of the latest landing of every file, all 28 landed columns.
+
+    Thin inputs are spread over all cores by pickup month (see
+    :func:`spread_thin_input`), so normalisation runs in parallel and a
+    silver write then produces one file per month.
+    """
+    rows = current_landings(inputs.landed)
+    pickup = F.col("pickup_datetime")
+    return spread_thin_input(rows, inputs.scan_partitions, [F.year(pickup), F.month(pickup)])
 
 
 def normalized_trips(inputs: Inputs, processed_at: Column | None = None) -> DataFrame:
@@ -92,7 +110,7 @@ def marts(inputs: Inputs, checkpoint_cube: bool = False) -> dict[str, DataFrame]
     """
     cube = trip_cube(silver_trips(inputs))
     if checkpoint_cube:
-        cube = cube.checkpoint(eager=True)
+        cube = save_point(cube)
     return build_marts(None, zone_dimension(inputs), cube=cube)
 
 

@@ -8,6 +8,8 @@ replace only their partitions.
 
 from __future__ import annotations
 
+from tripmart.session import save_point
+
 import os
 from datetime import date
 
@@ -85,7 +87,7 @@ def refresh_gold_months(inputs: Inputs, mart_paths: dict[str, str], months: Data
 
     raw = _in_months(layers.current_rows(inputs), months)
     silver = normalize_trips(raw).filter(all_rules_pass())
-    cube = trip_cube(silver).checkpoint(eager=True)
+    cube = save_point(trip_cube(silver))
     built = build_marts(None, layers.zone_dimension(inputs), cube=cube)
     for name in MART_NAMES:
         replace_partitions(built[name], mart_paths[name], MART_PARTITIONS[name])
@@ -109,7 +111,7 @@ def refresh_all(inputs: Inputs, root: str) -> DataFrame:
 
     silver = layers.read_silver(spark, paths["silver_trips"])
     zones = ZoneDimension.of(layers.read_silver_zones(spark, paths["silver_zones"]))
-    cube = trip_cube(silver).checkpoint(eager=True)
+    cube = save_point(trip_cube(silver))
     mart_paths = layers.write_marts(build_marts(None, zones, cube=cube), os.path.join(root, "gold"))
     for name, path in mart_paths.items():
         export_parquet(spark.read.parquet(path), os.path.join(root, "export", name))

@@ -66,3 +66,13 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def save_point(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
+
+    Later jobs read the saved rows instead of recomputing them, and a lost
+    executor does not force a recomputation from the trips.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
