@@ -43,6 +43,9 @@ CASES = [
     (jobs.load_staged_zone_summary, sql.LOAD_STAGED_ZONE_SUMMARY_SQL),
     (jobs.staged_load_rejects, sql.STAGED_LOAD_REJECTS_SQL),
     (jobs.export_gold_marts, sql.GOLD_MART_COUNTS_SQL),
+    (jobs.landing_audit, sql.LANDING_AUDIT_SQL),
+    (jobs.hourly_pickup_demand, sql.HOURLY_PICKUP_DEMAND_SQL),
+    (jobs.base_dispatch_volume, sql.BASE_DISPATCH_VOLUME_SQL),
 ]
 
 
@@ -77,7 +80,8 @@ def test_ordered_reports_keep_their_order(spark, folder, duck):
     for job, statement in [(jobs.monthly_market_growth, sql.MONTHLY_MARKET_GROWTH_SQL),
                            (jobs.borough_demand, sql.BOROUGH_DEMAND_SQL),
                            (jobs.driver_earnings_top10, sql.DRIVER_EARNINGS_TOP10_SQL),
-                           (jobs.weekday_revenue_share, sql.WEEKDAY_REVENUE_SHARE_SQL)]:
+                           (jobs.weekday_revenue_share, sql.WEEKDAY_REVENUE_SHARE_SQL),
+                           (jobs.hourly_pickup_demand, sql.HOURLY_PICKUP_DEMAND_SQL)]:
         assert [tuple(r) for r in job(spark, folder).collect()] == [tuple(r) for r in duck.sql(statement).fetchall()]
 
 

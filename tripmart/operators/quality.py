@@ -154,3 +154,25 @@ def misfiled_counts(bronze: DataFrame) -> DataFrame:
         F.year(pickup).alias("pickup_year"),
         F.month(pickup).alias("pickup_month"),
     ).agg(F.count(F.lit(1)).alias("trips"))
+
+
+def landing_audit(landed: DataFrame) -> DataFrame:
+    """One row per landing of a file: its order, rows, whether it is current, and the row change.
+
+    source_file, file_landed_at, year, month, landing_number, rows, is_current, row_change
+    (rows minus the previous landing's, NULL for a first landing). Rows are reduced to one per
+    landing before the window, which then sees a handful of rows per file.
+    """
+    from pyspark.sql import Window
+
+    per = landed.groupBy("source_file", "file_landed_at").agg(
+        F.min("year").alias("year"), F.min("month").alias("month"), F.count(F.lit(1)).alias("rows"))
+    w = Window.partitionBy("source_file").orderBy("file_landed_at")
+    latest = F.max("file_landed_at").over(Window.partitionBy("source_file"))
+    return per.select(
+        "source_file", "file_landed_at", "year", "month",
+        F.row_number().over(w).cast("int").alias("landing_number"),
+        "rows",
+        (F.col("file_landed_at") == latest).alias("is_current"),
+        (F.col("rows") - F.lag("rows").over(w)).alias("row_change"),
+    )

@@ -7,7 +7,7 @@ the order listed in each docstring.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -179,3 +179,38 @@ def run_insight_reports(marts: dict[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def hourly_pickup_demand(silver: DataFrame) -> DataFrame:
+    """day_of_week, pickup_hour, trips, total_revenue, avg_duration_mins (trip-weighted).
+
+    Monday first, then by hour.
+    """
+    g = silver.groupBy("day_of_week", "pickup_hour").agg(
+        F.min(F.dayofweek("trip_date")).alias("_dow"),
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("total_amount").cast(D22).alias("total_revenue"),
+        F.sum("trip_duration_minutes").alias("_dur"),
+        F.count("trip_duration_minutes").alias("_dur_n"),
+    )
+    monday_first = (F.col("_dow") + F.lit(5)) % F.lit(7)
+    return g.orderBy(monday_first, "pickup_hour").select(
+        "day_of_week", "pickup_hour", "trips", "total_revenue",
+        exact_mean("_dur", "_dur_n", 2, DecimalType(10, 2)).alias("avg_duration_mins"))
+
+
+def base_dispatch_volume(silver: DataFrame) -> DataFrame:
+    """dispatching_base_num, year, month, trips, total_revenue, total_driver_pay, trip_share_pct.
+
+    A few bases carry most trips; the partial aggregate per task keeps each
+    base to one row per task before the shuffle. The share is of the month's
+    trips, computed over the per-base rows of each month.
+    """
+    g = silver.groupBy("dispatching_base_num", "year", "month").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("total_amount").cast(D22).alias("total_revenue"),
+        F.sum("driver_pay").cast(D22).alias("total_driver_pay"),
+    )
+    month_total = F.sum("trips").over(Window.partitionBy("year", "month"))
+    return g.withColumn("trip_share_pct", percent_of("trips", month_total, DecimalType(12, 2),
+                                                     num_type=DecimalType(20, 0), den_type=DecimalType(20, 0)))

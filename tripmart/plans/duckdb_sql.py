@@ -482,3 +482,24 @@ UNION ALL SELECT 'silver_zones', CAST(count(*) AS BIGINT) FROM zones
 UNION ALL SELECT 'daily_borough', CAST(count(*) AS BIGINT) FROM daily_borough
 UNION ALL SELECT 'daily_zone', CAST(count(*) AS BIGINT) FROM daily_zone
 UNION ALL SELECT 'daily_service', CAST(count(*) AS BIGINT) FROM daily_service"""
+
+LANDING_AUDIT_SQL = """SELECT source_file, file_landed_at, year, month,
+  CAST(row_number() OVER (PARTITION BY source_file ORDER BY file_landed_at) AS INTEGER) AS landing_number,
+  rows, file_landed_at = max(file_landed_at) OVER (PARTITION BY source_file) AS is_current,
+  rows - lag(rows) OVER (PARTITION BY source_file ORDER BY file_landed_at) AS row_change
+FROM (SELECT source_file, file_landed_at, min(year) AS year, min(month) AS month, CAST(count(*) AS BIGINT) AS rows
+      FROM trip_records GROUP BY source_file, file_landed_at)"""
+
+HOURLY_PICKUP_DEMAND_SQL = with_(*SILVER_CTES) + f"""SELECT day_of_week, pickup_hour, trips, total_revenue, avg_duration_mins
+FROM (SELECT day_of_week, pickup_hour, min(isodow(trip_date)) AS iso, CAST(count(*) AS BIGINT) AS trips,
+        CAST(sum(total_amount) AS DECIMAL(22,2)) AS total_revenue,
+        {mean2('trip_duration_minutes')} AS avg_duration_mins
+      FROM silver GROUP BY day_of_week, pickup_hour)
+ORDER BY iso, pickup_hour"""
+
+BASE_DISPATCH_VOLUME_SQL = with_(*SILVER_CTES) + f"""SELECT dispatching_base_num, year, month, trips, total_revenue,
+  total_driver_pay, {pct2('trips', 'sum(trips) OVER (PARTITION BY year, month)')} AS trip_share_pct
+FROM (SELECT dispatching_base_num, year, month, CAST(count(*) AS BIGINT) AS trips,
+        CAST(sum(total_amount) AS DECIMAL(22,2)) AS total_revenue,
+        CAST(sum(driver_pay) AS DECIMAL(22,2)) AS total_driver_pay
+      FROM silver GROUP BY dispatching_base_num, year, month)"""

@@ -82,6 +82,11 @@ def backfill_trip_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.read_bronze(spark, path)
 
 
+def landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landing of every file with its rows, order and whether it is the current copy."""
+    return quality.landing_audit(_inputs(spark, data_dir).landed)
+
+
 def misfiled_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips by filed month against pickup month."""
     return quality.misfiled_counts(layers.current_rows(_inputs(spark, data_dir)))
@@ -366,6 +371,16 @@ def weekday_revenue_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.weekday_revenue_weighted(_mart(spark, data_dir, "daily_borough"))
 
 
+def hourly_pickup_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid trips, revenue and mean duration per weekday and pickup hour."""
+    return reports.hourly_pickup_demand(layers.silver_trips(_inputs(spark, data_dir)))
+
+
+def base_dispatch_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid trips, revenue and driver pay per dispatching base and pickup month, with the base's share."""
+    return reports.base_dispatch_volume(layers.silver_trips(_inputs(spark, data_dir)))
+
+
 def run_insight_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """All seven reports over the serving copies of freshly built marts."""
     exports = _export(spark, data_dir)
