@@ -137,3 +137,15 @@ def test_top_ten_ties_break_by_keys(spark):
     top = reports.driver_earnings(mart, 10).collect()
     assert [r["day_of_week"] for r in top] == [f"Day{i:02d}" for i in range(10)]
     assert all(r["earnings_per_trip"] == Decimal("5.00") for r in top)
+
+
+def test_mean_of_means_unweighted_and_weighted(spark):
+    from tripmart.operators.analytics import distinct_by_key, mean_of_means
+
+    mart = spark.createDataFrame([(1, Decimal("100.00")), (9, Decimal("10.00"))],
+                                 "trip_count long, avg_fare_per_trip decimal(10,2)")
+    r = mart.agg(mean_of_means("avg_fare_per_trip").alias("u"),
+                 mean_of_means("avg_fare_per_trip", "trip_count").alias("w")).first()
+    assert r["u"] == Decimal("55.000000") and r["w"] == Decimal("19.000000")
+    keys = spark.createDataFrame([(1, "a"), (1, "b"), (None, "c"), (None, "d"), (2, "e")], "k int, v string")
+    assert distinct_by_key(keys, ["k"]).count() == 3

@@ -62,3 +62,53 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def grouped_totals(df: DataFrame, keys: list[str], sums: dict[str, str], count_name: str = "rows") -> DataFrame:
+    """Row count and exact sums per group: ``sums`` maps output name -> summed column."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name),
+                                 *[F.sum(src).alias(name) for name, src in sums.items()])
+
+
+def conditional_count(condition: Column) -> Column:
+    """Rows for which ``condition`` is true (NULL counts as false)."""
+    return F.count_if(F.coalesce(condition, F.lit(False)))
+
+
+def conditional_sum(condition: Column, column: str) -> Column:
+    """Sum of ``column`` over rows where ``condition`` holds; 0 when it never does."""
+    return F.sum(F.when(F.coalesce(condition, F.lit(False)), F.col(column)).otherwise(F.lit(0)))
+
+
+def ratio_of_sums(num: str, den: str, out: DecimalType = DecimalType(12, 2)) -> Column:
+    """sum(num) / sum(den), rounded half-up to cents; NULL on a zero denominator."""
+    return rounded_ratio(F.sum(num), F.sum(den), out)
+
+
+def mean_of_means(column: str, weight: str | None = None) -> Column:
+    """Mean of stored averages: unweighted, or weighted by ``weight`` (e.g. trip_count).
+
+    The unweighted mean is exact and rounded half-up to 6 places.
+    """
+    if weight is None:
+        return F.avg(column).cast(DecimalType(14, 6))
+    weighted = F.sum(F.col(column) * F.col(weight))
+    counted = F.sum(F.when(F.col(column).isNotNull(), F.col(weight)))
+    return F.round(F.try_divide(weighted.cast(DecimalType(30, 2)), counted.cast(DecimalType(20, 0))), 6) \
+        .cast(DecimalType(14, 6))
+
+
+def distinct_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key (which row survives is arbitrary; compare keys only)."""
+    return df.dropDuplicates(keys)
+
+
+def with_date_parts(df: DataFrame, date_col: str, parts: list[str]) -> DataFrame:
+    """Add ``year``, ``month`` and/or ``day`` columns taken from ``date_col``."""
+    fns = {"year": F.year, "month": F.month, "day": F.dayofmonth}
+    return df.select("*", *[fns[p](date_col).alias(p) for p in parts])
+
+
+def sort_rows(df: DataFrame, keys: list[str], descending: bool = False) -> DataFrame:
+    """Sort by ``keys``; NULLs last in either direction."""
+    return df.orderBy(*[F.col(k).desc_nulls_last() if descending else F.col(k).asc_nulls_last() for k in keys])

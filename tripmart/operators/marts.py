@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.decimals import mean6_then_cents
+from tripmart.operators.analytics import with_date_parts
 from tripmart.operators.enrich import NAME_FIELDS, ZoneDimension, join_zone
 from tripmart.schemas import D12, DAILY_BOROUGH, DAILY_SERVICE, DAILY_ZONE
 
@@ -70,8 +71,7 @@ def trip_cube(silver: DataFrame) -> DataFrame:
 
 
 def _date_parts(df: DataFrame, parts: list[str]) -> DataFrame:
-    fns = {"year": F.year, "month": F.month, "day": F.dayofmonth}
-    return df.select("*", *[fns[p]("trip_date").alias(p) for p in parts])
+    return with_date_parts(df, "trip_date", parts)
 
 
 def _weighted(col: str, weight: Column | None) -> Column:

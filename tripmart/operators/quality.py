@@ -19,22 +19,53 @@ from tripmart.functions.decimals import percent_of
 KNOWN_LICENCES = ["HV0002", "HV0003", "HV0004", "HV0005"]
 
 
+def not_null(column: str) -> Column:
+    """The column is present."""
+    return F.col(column).isNotNull()
+
+
+def in_range(column: str, low, high) -> Column:
+    """low <= column <= high, both ends included."""
+    return (F.col(column) >= low) & (F.col(column) <= high)
+
+
+def at_least(column: str, low) -> Column:
+    return F.col(column) >= low
+
+
+def at_most(column: str, high) -> Column:
+    return F.col(column) <= high
+
+
+def ordered(earlier: str, later: str, strict: bool) -> Column:
+    """``later`` comes after ``earlier`` (strictly, or at the same time too)."""
+    return F.col(later) > F.col(earlier) if strict else F.col(later) >= F.col(earlier)
+
+
+def member(column: str, values: list) -> Column:
+    """The column holds one of ``values`` exactly."""
+    return F.col(column).isin(*values)
+
+
 def trip_rules() -> list[tuple[str, Column]]:
-    """The eleven validation rules, in reporting order."""
-    miles = F.col("trip_miles")
-    fare = F.col("base_passenger_fare")
+    """The eleven validation rules, in reporting order.
+
+    The range rules test the rounded decimals, so a NULL raw value (filled
+    with 0) passes and -0.004 miles passes, while NaN or overflow (NULL after
+    rounding) fails.
+    """
     return [
-        ("pickup_not_null", F.col("pickup_datetime").isNotNull()),
-        ("dropoff_not_null", F.col("dropoff_datetime").isNotNull()),
-        ("pickup_zone_not_null", F.col("PULocationID").isNotNull()),
-        ("dropoff_zone_not_null", F.col("DOLocationID").isNotNull()),
-        ("miles_at_least_0", miles >= 0),
-        ("miles_at_most_500", miles <= 500),
-        ("fare_at_least_0", fare >= 0),
-        ("fare_at_most_10000", fare <= 10000),
-        ("dropoff_after_pickup", F.col("dropoff_datetime") > F.col("pickup_datetime")),
-        ("pickup_not_before_request", F.col("pickup_datetime") >= F.col("request_datetime")),
-        ("licence_known", F.col("hvfhs_license_num").isin(*KNOWN_LICENCES)),
+        ("pickup_not_null", not_null("pickup_datetime")),
+        ("dropoff_not_null", not_null("dropoff_datetime")),
+        ("pickup_zone_not_null", not_null("PULocationID")),
+        ("dropoff_zone_not_null", not_null("DOLocationID")),
+        ("miles_at_least_0", at_least("trip_miles", 0)),
+        ("miles_at_most_500", at_most("trip_miles", 500)),
+        ("fare_at_least_0", at_least("base_passenger_fare", 0)),
+        ("fare_at_most_10000", at_most("base_passenger_fare", 10000)),
+        ("dropoff_after_pickup", ordered("pickup_datetime", "dropoff_datetime", strict=True)),
+        ("pickup_not_before_request", ordered("request_datetime", "pickup_datetime", strict=False)),
+        ("licence_known", member("hvfhs_license_num", KNOWN_LICENCES)),
     ]
 
 

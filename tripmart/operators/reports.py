@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tripmart.functions.decimals import exact_mean, percent_of
-from tripmart.operators.analytics import is_true, period_growth, rounded_ratio, share_of_total, top_k
+from tripmart.operators.analytics import (
+    conditional_sum,
+    is_true,
+    mean_of_means,
+    period_growth,
+    rounded_ratio,
+    share_of_total,
+    top_k,
+)
 
 D22 = DecimalType(22, 2)
 
@@ -50,7 +58,7 @@ def borough_demand(daily_borough: DataFrame) -> DataFrame:
     """pickup_borough, total_demand, avg_duration_mins (mean of daily averages), total_revenue."""
     g = daily_borough.groupBy("pickup_borough").agg(
         F.sum("trip_count").cast("long").alias("total_demand"),
-        F.avg("avg_trip_duration").cast(DecimalType(14, 6)).alias("avg_duration_mins"),
+        mean_of_means("avg_trip_duration").alias("avg_duration_mins"),
         F.sum("total_revenue").cast(D22).alias("total_revenue"),
     )
     return g.orderBy(F.col("total_demand").desc(), F.col("pickup_borough").asc_nulls_last())
@@ -64,8 +72,8 @@ def airport_revenue(daily_zone: DataFrame) -> DataFrame:
     g = daily_zone.groupBy("is_airport_trip").agg(
         F.sum("trip_count").cast("long").alias("total_trips"),
         F.sum("total_revenue").cast(D22).alias("total_revenue"),
-        F.avg("avg_fare_per_trip").cast(DecimalType(14, 6)).alias("avg_fare"),
-        F.avg("avg_trip_distance").cast(DecimalType(14, 6)).alias("avg_distance_miles"),
+        mean_of_means("avg_fare_per_trip").alias("avg_fare"),
+        mean_of_means("avg_trip_distance").alias("avg_distance_miles"),
     )
     g = share_of_total(g, "total_revenue", "revenue_pct")
     return g.select("is_airport_trip", "total_trips", "total_revenue", "revenue_pct", "avg_fare",
@@ -75,8 +83,8 @@ def airport_revenue(daily_zone: DataFrame) -> DataFrame:
 def _match_rate(daily_service: DataFrame, request: str, matched: str, prefix: str) -> DataFrame:
     requested = is_true(daily_service, request)
     g = daily_service.groupBy("year", "month").agg(
-        F.sum(F.when(requested, F.col("trip_count")).otherwise(F.lit(0))).cast("long").alias(f"{prefix}_requests"),
-        F.sum(F.when(requested, F.col(matched)).otherwise(F.lit(0))).cast("long").alias(f"{prefix}_matched"),
+        conditional_sum(requested, "trip_count").cast("long").alias(f"{prefix}_requests"),
+        conditional_sum(requested, matched).cast("long").alias(f"{prefix}_matched"),
     )
     rate = percent_of(f"{prefix}_matched", f"{prefix}_requests", DecimalType(12, 2),
                       num_type=DecimalType(20, 0), den_type=DecimalType(20, 0))
@@ -98,7 +106,7 @@ def weekday_revenue(daily_borough: DataFrame) -> DataFrame:
     g = daily_borough.groupBy("day_of_week").agg(
         F.sum("trip_count").cast("long").alias("total_trips"),
         F.sum("total_revenue").cast(D22).alias("total_revenue"),
-        F.avg("avg_fare_per_trip").cast(DecimalType(14, 6)).alias("avg_fare"),
+        mean_of_means("avg_fare_per_trip").alias("avg_fare"),
     )
     g = share_of_total(g, "total_revenue", "revenue_share_pct")
     return g.orderBy(F.col("total_revenue").desc_nulls_last(), F.col("day_of_week").asc())

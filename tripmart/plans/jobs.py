@@ -431,7 +431,7 @@ def _load(spark: SparkSession, data_dir: str, name: str, by_name: bool) -> tuple
     exports = _export(spark, data_dir, [name])
     table = serving.SERVING_TABLES[name]
     dest = os.path.join(new_run_folder(spark, "serving"), table.name)
-    return serving.load_serving(spark, spark.read.parquet(exports[name]), table, dest, by_name=by_name)
+    return serving.load_serving(spark, serving.read_staged(spark, exports[name]), table, dest, by_name=by_name)
 
 
 def load_serving_borough(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,6 +91,14 @@ def list_staged_files(spark: SparkSession, path: str) -> DataFrame:
     return files.select("path", "length", "modificationTime")
 
 
+def read_staged(spark: SparkSession, path: str, ignore_corrupt_files: bool = False) -> DataFrame:
+    """Read exported Parquet from a stage folder; optionally skip files that cannot be read."""
+    reader = spark.read
+    if ignore_corrupt_files:
+        reader = reader.option("ignoreCorruptFiles", "true")
+    return reader.parquet(path)
+
+
 def create_serving_table(spark: SparkSession, table: ServingTable, path: str) -> None:
     """Create the serving table empty, replacing any earlier one."""
     write_table(spark.createDataFrame([], table.schema), path)
