@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, TimestampType
 
-from tripmart.operators.sizing import DEFAULT_BROADCAST_ROWS, hint_broadcast, materialize_and_count
+from tripmart.operators.sizing import DEFAULT_BROADCAST_ROWS, hint_broadcast, materialize_and_count, writer_tasks
 from tripmart.sources.tables import write_table
 
 # Bits per clustering column in the interleaved key.
@@ -43,7 +43,8 @@ def compact_files(df: DataFrame, path: str, partition_by: list[str], rows_per_fi
     # Rows of a hot partition go to one of its slices by a hash of the row.
     slice_of = F.when(F.col("_slices") > 1,
                       F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_slices"))).otherwise(F.lit(0))
-    routed = keyed.withColumn("_slice", slice_of).repartition(*[F.col(c) for c in partition_by], F.col("_slice"))
+    routed = keyed.withColumn("_slice", slice_of).repartition(
+        writer_tasks(df), *[F.col(c) for c in partition_by], F.col("_slice"))
     write_table(routed.select(*df.columns), path, partition_by, rows_per_file=rows_per_file)
 
 
@@ -97,7 +98,10 @@ def zorder_cluster(df: DataFrame, path: str, partition_by: list[str], cols: list
     z = interleave_bits(keys) if len(keys) > 1 else keys[0]
     keyed = keyed.withColumn("_z", z)
     total = df.count()
-    files = max(1, math.ceil(total / rows_per_file))
+    # At least one range per writing task, so partitions are written in parallel;
+    # maxRecordsPerFile still cuts any range above rows_per_file.
+    files = max(writer_tasks(df), math.ceil(total / rows_per_file))
+    # The raw columns break ties between rows that share a key bucket.
     ordered = (keyed.repartitionByRange(files, *[F.col(c) for c in partition_by], F.col("_z"))
-               .sortWithinPartitions(*partition_by, "_z"))
+               .sortWithinPartitions(*partition_by, "_z", *cols))
     write_table(ordered.select(*df.columns), path, partition_by, rows_per_file=rows_per_file)

@@ -47,3 +47,13 @@ def spread_thin_input(df: DataFrame, scan_partitions: int, by: list | None = Non
     if scan_partitions >= cores:
         return df
     return df.repartition(cores, *by) if by else df.repartition(cores)
+
+
+def writer_tasks(df: DataFrame) -> int:
+    """How many tasks should write a partitioned table: one per core of the cluster.
+
+    Shuffles before a write are given this number explicitly. Adaptive
+    execution would otherwise coalesce a small shuffle into one task, which
+    then creates every partition folder and file of the table in turn.
+    """
+    return df.sparkSession.sparkContext.defaultParallelism

@@ -474,8 +474,10 @@ def publish_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     for name in MART_NAMES:
         table = serving.SERVING_TABLES[name]
         path = os.path.join(root, table.name)
-        back, _ = serving.load_serving(spark, spark.read.parquet(exports[name]), table, path,
-                                       by_name=name != "daily_borough")
+        back, rejected = serving.load_serving(spark, serving.read_staged(spark, exports[name]), table, path,
+                                              by_name=name != "daily_borough")
+        # Refused rows are kept next to the table, with the columns that caused each refusal.
+        rejected.write.mode("overwrite").parquet(os.path.join(root, "rejected", table.name))
         loaded[table.name] = back
     return table_row_counts(loaded)
 

@@ -21,7 +21,7 @@ from tripmart.operators.landings import current_landings
 from tripmart.operators.marts import build_marts, trip_cube
 from tripmart.operators.normalize import clean_zones, normalize_trips
 from tripmart.operators.quality import all_rules_pass, zone_key_quality
-from tripmart.operators.sizing import spread_thin_input
+from tripmart.operators.sizing import spread_thin_input, writer_tasks
 from tripmart.schemas import (
     BRONZE_TRIPS,
     MART_PARTITIONS,
@@ -122,7 +122,9 @@ def write_bronze_trips(inputs: Inputs, path: str) -> dict[str, int]:
     rows = bronze_rows(current_rows(inputs))
     obs = Observation("bronze")
     write_table(rows.observe(obs, F.count(F.lit(1)).alias("rows")), path, ["year", "month"])
-    return {"row_count": int(obs.get["rows"]), "column_count": len(rows.columns)}
+    figures = {"row_count": int(obs.get["rows"]), "column_count": len(rows.columns)}
+    log.info("bronze trips: %s", figures)
+    return figures
 
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
@@ -133,7 +135,9 @@ def write_bronze_zones(inputs: Inputs, path: str) -> dict[str, int]:
     """Full replace of the unpartitioned bronze zone table, values unchanged."""
     obs = Observation("bronze_zones")
     write_table(inputs.zones.observe(obs, F.count(F.lit(1)).alias("rows")), path)
-    return {"row_count": int(obs.get["rows"])}
+    figures = {"row_count": int(obs.get["rows"])}
+    log.info("bronze zones: %s", figures)
+    return figures
 
 
 def write_silver_trips(inputs: Inputs, path: str, processed_at: Column | None = None) -> dict:
@@ -187,8 +191,9 @@ def write_marts(built: dict[str, DataFrame], root: str, names: list[str] | None
         parts = MART_PARTITIONS[name]
         # Marts are aggregates (days x zone pairs at most), so gathering each
         # partition into one task is cheap and writes one file per partition
-        # instead of one per task and partition.
-        write_table(built[name].repartition(*parts), path, parts)
+        # instead of one per task and partition; the tasks write in parallel.
+        mart = built[name]
+        write_table(mart.repartition(writer_tasks(mart), *parts), path, parts)
         paths[name] = path
     return paths
 
