@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.conftest import landed_df, trip, zones_df
 from tripmart.operators import reports
 from tripmart.operators.enrich import ZoneDimension, enrich_trips
-from tripmart.operators.marts import build_marts, trip_cube
+from tripmart.operators.marts import build_marts
 from tripmart.operators.normalize import clean_zones, normalize_trips
 from tripmart.operators.quality import validate_trips
 from tripmart.schemas import DAILY_BOROUGH, DAILY_SERVICE, DAILY_ZONE

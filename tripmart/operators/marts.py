@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.decimals import mean6_then_cents
 from tripmart.operators.analytics import with_date_parts
-from tripmart.operators.enrich import NAME_FIELDS, ZoneDimension, join_zone
+from tripmart.operators.enrich import ZoneDimension, join_zone
 from tripmart.schemas import D12, DAILY_BOROUGH, DAILY_SERVICE, DAILY_ZONE
 
 CUBE_KEYS = [

@@ -9,13 +9,10 @@ folder and return what they wrote, read back.
 
 from __future__ import annotations
 
-from tripmart.session import save_point
-
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from tripmart.operators import quality, reports
 from tripmart.operators.analytics import table_row_counts
@@ -25,9 +22,9 @@ from tripmart.operators.marts import mart_totals, trip_cube, build_marts
 from tripmart.plans import layers
 from tripmart.plans.layers import Inputs, MART_NAMES
 from tripmart.schemas import MART_PARTITIONS, SILVER_TRIPS
-from tripmart.session import new_run_folder
+from tripmart.session import new_run_folder, save_point
 from tripmart.sources import landing, serving
-from tripmart.sources.tables import export_parquet, read_partition, read_table
+from tripmart.sources.tables import export_parquet, read_partition
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> Inputs:

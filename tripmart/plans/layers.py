@@ -7,8 +7,6 @@ them read back.
 
 from __future__ import annotations
 
-from tripmart.session import save_point
-
 import logging
 import os
 from dataclasses import dataclass
@@ -30,7 +28,7 @@ from tripmart.schemas import (
     SILVER_TRIPS,
     SILVER_ZONES,
 )
-from tripmart.session import pin_utc
+from tripmart.session import pin_utc, save_point
 from tripmart.sources.feed import read_landing_table
 from tripmart.sources.landing import bronze_rows
 from tripmart.sources.tables import read_table, write_table
