@@ -87,3 +87,28 @@ def test_silver_write_reports_figures(spark, scratch):
     figures = layers.write_silver_trips(_inputs(spark, sample(spark)), f"{scratch}/s")
     assert figures == {"initial_count": 4, "valid_count": 4, "rejected_count": 0, "rejection_pct": 0.0}
     assert os.path.isdir(f"{scratch}/s/year=2024/month=1")
+
+
+def test_landing_folder_reads_months_with_wider_and_extra_columns(spark, scratch):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from tripmart.schemas import LANDED_TRIPS
+    from tripmart.sources.feed import read_landing_folder
+
+    from tripmart.schemas import SOURCE_FIELDS
+
+    arrow_type = {"StringType()": pa.string(), "TimestampNTZType()": pa.timestamp("us"),
+                  "IntegerType()": pa.int32(), "DoubleType()": pa.float64()}
+    base = {name: pa.array([None], arrow_type[repr(dtype)]) for name, dtype in SOURCE_FIELDS}
+    jan = dict(base, PULocationID=pa.array([7], pa.int32()), trip_time=pa.array([60], pa.int32()))
+    feb = dict(base, PULocationID=pa.array([8], pa.int64()), trip_time=pa.array([90], pa.int64()),
+               extra_note=pa.array(["added later"], pa.string()))
+    for month, cols in ((1, jan), (2, feb)):
+        folder = f"{scratch}/landing/year=2024/month={month:02d}"
+        os.makedirs(folder)
+        pq.write_table(pa.table(cols), f"{folder}/trips_2024-{month:02d}_000.parquet")
+    df = read_landing_folder(spark, f"{scratch}/landing")
+    rows = sorted((r["month"], r["PULocationID"], r["trip_time"], r["source_file"]) for r in df.collect())
+    assert rows == [(1, 7, 60, "trips_2024-01_000.parquet"), (2, 8, 90, "trips_2024-02_000.parquet")]
+    assert [(f.name, f.dataType) for f in df.schema] == [(f.name, f.dataType) for f in LANDED_TRIPS]

@@ -58,6 +58,10 @@ SOURCE_FIELDS: list[tuple[str, DataType]] = [
 ]
 SOURCE_COLUMNS = [name for name, _ in SOURCE_FIELDS]
 
+# Integer columns some months store as 64-bit. Files are read with these wider
+# types (Parquet readers widen int to long, never the reverse), then narrowed.
+WIDE_ON_READ = {"PULocationID": LongType(), "DOLocationID": LongType(), "trip_time": LongType()}
+
 # Folder-derived partition columns of the landing area and of bronze.
 FOLDER_FIELDS: list[tuple[str, DataType]] = [("year", IntegerType()), ("month", IntegerType())]
 
@@ -69,6 +73,9 @@ LANDING_FIELDS: list[tuple[str, DataType]] = [
 
 BRONZE_TRIPS = _struct(SOURCE_FIELDS + FOLDER_FIELDS)
 LANDED_TRIPS = _struct(SOURCE_FIELDS + FOLDER_FIELDS + LANDING_FIELDS)
+_WIDE_SOURCE = [(name, WIDE_ON_READ.get(name, dtype)) for name, dtype in SOURCE_FIELDS]
+BRONZE_TRIPS_READ = _struct(_WIDE_SOURCE + FOLDER_FIELDS)
+LANDED_TRIPS_READ = _struct(_WIDE_SOURCE + FOLDER_FIELDS + LANDING_FIELDS)
 BRONZE_COLUMNS = BRONZE_TRIPS.fieldNames()
 
 RAW_ZONES = _struct(

@@ -9,7 +9,9 @@ Two landing layouts are supported:
   landed row, every landing of a file included).
 
 Both are read with the declared feed schema rather than inferred from
-footers, so a month whose files carry an extra column still reads.
+footers, so a month whose files carry an extra column still reads. Integer
+columns that some months store as 64-bit are read as long and narrowed to
+the declared int afterwards (a value that does not fit becomes NULL).
 """
 
 from __future__ import annotations
@@ -17,23 +19,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.schemas import BRONZE_COLUMNS, LANDED_TRIPS, RAW_ZONES, SOURCE_FIELDS, _struct, FOLDER_FIELDS
+from tripmart.schemas import (
+    BRONZE_COLUMNS,
+    BRONZE_TRIPS,
+    BRONZE_TRIPS_READ,
+    LANDED_TRIPS,
+    LANDED_TRIPS_READ,
+    RAW_ZONES,
+    WIDE_ON_READ,
+)
+
+
+def narrow(df: DataFrame, schema=LANDED_TRIPS) -> DataFrame:
+    """Columns read with wider types, back to the declared feed types, in declared order."""
+    return df.select(*[
+        F.col(f.name).try_cast(f.dataType).alias(f.name) if f.name in WIDE_ON_READ else F.col(f.name)
+        for f in schema.fields
+    ])
 
 
 def read_landing_table(spark: SparkSession, path: str) -> DataFrame:
     """A landing table with source and landing columns, read with the declared schema."""
-    return spark.read.schema(LANDED_TRIPS).parquet(path)
+    return narrow(spark.read.schema(LANDED_TRIPS_READ).parquet(path))
 
 
 def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
     """A ``year=/month=`` landing folder; file name and modification time become landing columns."""
-    schema = _struct(SOURCE_FIELDS + FOLDER_FIELDS)
-    df = spark.read.schema(schema).option("basePath", path).parquet(path)
-    return df.select(
+    df = spark.read.schema(BRONZE_TRIPS_READ).option("basePath", path).parquet(path)
+    return narrow(df.select(
         *BRONZE_COLUMNS,
         F.col("_metadata.file_name").alias("source_file"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("file_landed_at"),
-    )
+    ))
+
+
+def read_bronze_files(spark: SparkSession, path: str) -> DataFrame:
+    """The 26 bronze columns of a ``year=/month=`` folder, without landing columns."""
+    df = spark.read.schema(BRONZE_TRIPS_READ).option("basePath", path).parquet(path)
+    return narrow(df, BRONZE_TRIPS)
 
 
 def read_zone_csv(spark: SparkSession, path: str, infer: bool = True) -> DataFrame:

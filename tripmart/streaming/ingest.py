@@ -20,17 +20,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.operators.normalize import normalize_trips
 from tripmart.operators.quality import all_rules_pass
-from tripmart.schemas import BRONZE_COLUMNS, BRONZE_TRIPS
+from tripmart.schemas import BRONZE_TRIPS, BRONZE_TRIPS_READ
+from tripmart.sources.feed import narrow
 from tripmart.session import pin_utc
 
 
 def landed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the landed rows, 24 source columns plus folder year and month, oldest files first."""
     pin_utc(spark)
-    reader = spark.readStream.schema(BRONZE_TRIPS).option("basePath", landing_dir)
+    reader = spark.readStream.schema(BRONZE_TRIPS_READ).option("basePath", landing_dir)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir).select(*BRONZE_COLUMNS)
+    return narrow(reader.parquet(landing_dir), BRONZE_TRIPS)
 
 
 def _start(df: DataFrame, output_dir: str, checkpoint_dir: str, partition_by: list[str]) -> StreamingQuery:
