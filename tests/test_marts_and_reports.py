@@ -149,3 +149,21 @@ def test_mean_of_means_unweighted_and_weighted(spark):
     assert r["u"] == Decimal("55.000000") and r["w"] == Decimal("19.000000")
     keys = spark.createDataFrame([(1, "a"), (1, "b"), (None, "c"), (None, "d"), (2, "e")], "k int, v string")
     assert distinct_by_key(keys, ["k"]).count() == 3
+
+
+def test_shuffle_fallbacks_give_the_same_results(spark):
+    from tripmart.operators.landings import current_landings
+
+    rows = [trip(), trip(PULocationID=56), trip(DOLocationID=999),
+            trip(file_landed_at=datetime(2024, 2, 1), tips=1.0)]
+    landed = landed_df(spark, rows)
+    broadcast_rows = sorted(map(repr, current_landings(landed).collect()))
+    shuffled_rows = sorted(map(repr, current_landings(landed, max_broadcast_rows=0).collect()))
+    assert broadcast_rows == shuffled_rows
+    zones = clean_zones(zones_df(spark, [(1, "A", "a", "x"), (56, "B", "b", None), (56, "C", "c", "y"),
+                                         (2, "D", "d", "z")]))
+    silver = validate_trips(normalize_trips(current_landings(landed)))
+    small = build_marts(silver, ZoneDimension.of(zones))
+    large = build_marts(silver, ZoneDimension.of(zones, max_broadcast_rows=0))
+    for name in small:
+        assert sorted(map(repr, small[name].collect())) == sorted(map(repr, large[name].collect())), name
