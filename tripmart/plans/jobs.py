@@ -21,7 +21,8 @@ from tripmart.operators.layout import compact_files, zorder_cluster
 from tripmart.operators.marts import mart_totals, trip_cube, build_marts
 from tripmart.plans import layers
 from tripmart.plans.layers import Inputs, MART_NAMES
-from tripmart.schemas import MART_PARTITIONS, SILVER_TRIPS
+from tripmart.operators.normalize import normalized_columns
+from tripmart.schemas import BRONZE_TRIPS, MART_PARTITIONS, SILVER_TRIPS
 from tripmart.session import new_run_folder, save_point
 from tripmart.sources import landing, serving
 from tripmart.sources.tables import export_parquet, read_partition
@@ -68,7 +69,7 @@ def land_trip_month(spark: SparkSession, data_dir: str, year: int = 2026, month:
     current = layers.current_rows(inputs)
     landing.land_month(current, path, year, month)
     landing.land_month(current, path, year, month)
-    return read_partition(spark, path, layers.BRONZE_TRIPS, year=year, month=month)
+    return read_partition(spark, path, BRONZE_TRIPS, year=year, month=month)
 
 
 def backfill_trip_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,8 +117,6 @@ def monthly_rejection_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _monthly_rejections(current: DataFrame) -> DataFrame:
-    from tripmart.operators.normalize import normalized_columns
-
     filed = current.select(F.col("year").alias("file_year"), F.col("month").alias("file_month"),
                            *normalized_columns())
     counted = quality.rejection_counts(filed, by=["file_year", "file_month"])
@@ -329,42 +328,52 @@ def _mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def driver_earnings_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten day and pickup-borough groups where drivers earn most per trip."""
     return reports.driver_earnings(_mart(spark, data_dir, "daily_borough"), 10)
 
 
 def monthly_market_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and revenue per month with month-over-month growth in trips."""
     return reports.market_growth(_mart(spark, data_dir, "daily_borough"))
 
 
 def borough_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickup boroughs by trip demand, with mean daily duration and revenue."""
     return reports.borough_demand(_mart(spark, data_dir, "daily_borough"))
 
 
 def airport_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue, revenue share and mean daily fare and distance, airport against other trips."""
     return reports.airport_revenue(_mart(spark, data_dir, "daily_zone"))
 
 
 def shared_ride_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shared rides requested and matched per month, with the match rate."""
     return reports.shared_ride_match_rate(_mart(spark, data_dir, "daily_service"))
 
 
 def weekday_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days of the week by revenue, with trips, mean daily fare and revenue share."""
     return reports.weekday_revenue(_mart(spark, data_dir, "daily_borough"))
 
 
 def wav_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wheelchair-accessible vehicle requests and matches per month, with the match rate."""
     return reports.wav_match_rate(_mart(spark, data_dir, "daily_service"))
 
 
 def borough_demand_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickup boroughs by demand with the trip-weighted mean duration."""
     return reports.borough_demand_weighted(layers.enriched_trips(_inputs(spark, data_dir)))
 
 
 def airport_revenue_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airport against other trips with trip-weighted mean fare and distance."""
     return reports.airport_revenue_weighted(layers.enriched_trips(_inputs(spark, data_dir)))
 
 
 def weekday_revenue_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days of the week by revenue with revenue per trip as the average fare."""
     return reports.weekday_revenue_weighted(_mart(spark, data_dir, "daily_borough"))
 
 
