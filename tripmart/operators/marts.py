@@ -27,15 +27,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.columns import day_name, weekend_flag
 from tripmart.functions.decimals import mean6_then_cents
 from tripmart.operators.analytics import with_date_parts
 from tripmart.operators.enrich import ZoneDimension, join_zone
 from tripmart.schemas import D12, DAILY_BOROUGH, DAILY_SERVICE, DAILY_ZONE
 
+# Day name and weekend flag are functions of trip_date (pickup time is never
+# NULL in silver), so they are left out of the per-trip grouping and derived
+# from the date after the roll-up.
 CUBE_KEYS = [
     "trip_date",
-    "day_of_week",
-    "is_weekend",
     "PULocationID",
     "DOLocationID",
     "is_airport_trip",
@@ -74,6 +76,13 @@ def _date_parts(df: DataFrame, parts: list[str]) -> DataFrame:
     return with_date_parts(df, "trip_date", parts)
 
 
+def _with_day(df: DataFrame) -> DataFrame:
+    """day_of_week and is_weekend of trip_date, right after it."""
+    rest = [c for c in df.columns if c != "trip_date"]
+    return df.select("trip_date", day_name("trip_date").alias("day_of_week"),
+                     weekend_flag("trip_date").alias("is_weekend"), *rest)
+
+
 def _weighted(col: str, weight: Column | None) -> Column:
     return F.col(col) if weight is None else F.col(col) * weight
 
@@ -96,8 +105,8 @@ def _mean(total: str, count: str) -> Column:
 def daily_borough(cube: DataFrame, zones: ZoneDimension) -> DataFrame:
     """Day x day name x weekend x pickup borough x dropoff borough; 16 columns."""
     named = join_zone(join_zone(cube, zones, "PULocationID", "pickup"), zones, "DOLocationID", "dropoff")
+    rolled = _with_day(_rollup(named, ["trip_date", "pickup_borough", "dropoff_borough"]))
     keys = ["trip_date", "day_of_week", "is_weekend", "pickup_borough", "dropoff_borough"]
-    rolled = _rollup(named, keys)
     out = rolled.select(
         *keys,
         F.col("trips").alias("trip_count"),
@@ -159,8 +168,8 @@ def daily_service(cube: DataFrame, zones: ZoneDimension) -> DataFrame:
         .join(do, cube["DOLocationID"] == do["_do_id"], "left")
     )
     weight = F.coalesce(F.col("pickup_matches"), F.lit(1)) * F.coalesce(F.col("dropoff_matches"), F.lit(1))
+    rolled = _with_day(_rollup(weighted, ["trip_date", "shared_request_flag", "wav_request_flag"], weight))
     keys = ["trip_date", "day_of_week", "is_weekend", "shared_request_flag", "wav_request_flag"]
-    rolled = _rollup(weighted, keys, weight)
     out = rolled.select(
         *keys,
         F.col("trips").alias("trip_count"),
