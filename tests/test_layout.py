@@ -70,3 +70,13 @@ def test_zorder_on_text_and_boolean_keeps_rows(spark, scratch):
     for path in ("t", "u"):
         back = spark.read.parquet(f"{scratch}/{path}").select("d", "b", "f", "part")
         assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
+
+
+def test_text_key_falls_back_to_leading_bytes(spark, monkeypatch):
+    from tripmart.operators import layout
+
+    monkeypatch.setattr(layout, "DEFAULT_BROADCAST_ROWS", 1)
+    df = spark.createDataFrame([("B",), ("Ba",), ("A",), (None,), ("zz",)], "t string")
+    keyed, key = layout._ordinal_key(df, "t")
+    got = {r["t"]: r["k"] for r in keyed.select("t", key.alias("k")).collect()}
+    assert got[None] == 0 < got["A"] <= got["B"] <= got["Ba"] < got["zz"]

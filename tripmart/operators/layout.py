@@ -55,11 +55,18 @@ def _ordinal_key(df: DataFrame, name: str) -> tuple[DataFrame, Column]:
     if isinstance(dtype, BooleanType):
         return df, F.when(F.col(name), F.lit(top)).otherwise(F.lit(0))
     if isinstance(dtype, StringType):
-        ranks = df.select(name).distinct().where(F.col(name).isNotNull())
-        # One row per distinct value (a handful of boroughs), so one window partition is fine.
-        ranks = ranks.select(name, F.dense_rank().over(Window.orderBy(name)).alias(f"_rank_{name}"))
-        ranks, n = materialize_and_count(ranks)
-        joined = df.join(hint_broadcast(ranks, n <= DEFAULT_BROADCAST_ROWS), [name], "left")
+        values, n = materialize_and_count(df.select(name).distinct().where(F.col(name).isNotNull()))
+        if n > DEFAULT_BROADCAST_ROWS:
+            # Too many distinct texts to rank in one task: use the leading bytes
+            # of the UTF-8 text, which keep code-point order, as the key.
+            values.unpersist()
+            two_bytes = F.expr(f"rpad(substring(encode(`{name}`, 'UTF-8'), 1, 2), 2, unhex('00'))")
+            prefix = F.conv(F.hex(two_bytes), 16, 10).cast("long")
+            return df, F.coalesce(F.shiftright(prefix, 16 - KEY_BITS) + F.lit(1), F.lit(0))
+        # A bounded number of distinct values (a handful of boroughs): rank them
+        # in one small window and broadcast the ranks.
+        ranks = values.select(name, F.dense_rank().over(Window.orderBy(name)).alias(f"_rank_{name}"))
+        joined = df.join(F.broadcast(ranks), [name], "left")
         scale = top / max(n, 1)
         return joined, F.coalesce(F.floor(F.col(f"_rank_{name}") * F.lit(scale)), F.lit(0)).cast("long")
     if isinstance(dtype, (DateType, TimestampType)):
