@@ -48,8 +48,13 @@ def compact_files(df: DataFrame, path: str, partition_by: list[str], rows_per_fi
     write_table(routed.select(*df.columns), path, partition_by, rows_per_file=rows_per_file)
 
 
-def _ordinal_key(df: DataFrame, name: str) -> tuple[DataFrame, Column]:
-    """An order-preserving integer in [0, 2**KEY_BITS) for column ``name``; NULL sorts first."""
+def _ordinal_key(df: DataFrame, name: str, partition_by: list[str] | None = None) -> tuple[DataFrame, Column]:
+    """An order-preserving integer in [0, 2**KEY_BITS] for column ``name``; NULL sorts first.
+
+    Dates and numbers are scaled between their minimum and maximum within each
+    partition (one small aggregate row per partition, broadcast), so that every
+    clustering column spreads over the whole key range inside a partition.
+    """
     top = (1 << KEY_BITS) - 1
     dtype = df.schema[name].dataType
     if isinstance(dtype, BooleanType):
@@ -75,13 +80,22 @@ def _ordinal_key(df: DataFrame, name: str) -> tuple[DataFrame, Column]:
         value = F.col(name).cast("double")
     else:
         raise TypeError(f"cannot cluster on {name}: {dtype}")
-    bounds = df.agg(F.min(value).alias("lo"), F.max(value).alias("hi")).first()
-    lo, hi = bounds["lo"], bounds["hi"]
-    if lo is None or hi is None or hi == lo:
-        return df, F.lit(0).cast("long")
-    scaled = F.floor((value.cast("double") - F.lit(float(lo))) * F.lit(top / (float(hi) - float(lo))))
+    lo, hi = f"_lo_{name}", f"_hi_{name}"
+    keys = partition_by or []
+    if keys:
+        bounds = df.groupBy(*keys).agg(F.min(value).cast("double").alias(lo), F.max(value).cast("double").alias(hi))
+        bounds, n = materialize_and_count(bounds)
+        joined = df.join(hint_broadcast(bounds, n <= DEFAULT_BROADCAST_ROWS), keys, "left")
+        low, high = F.col(lo), F.col(hi)
+    else:
+        # Unpartitioned: the two bounds are read once and used as literals.
+        row = df.agg(F.min(value).cast("double").alias(lo), F.max(value).cast("double").alias(hi)).first()
+        joined = df
+        low, high = F.lit(row[lo]).cast("double"), F.lit(row[hi]).cast("double")
+    span = high - low
+    scaled = F.when(span > 0, F.floor((value.cast("double") - low) * F.lit(float(top)) / span)).otherwise(F.lit(0))
     # NULL goes below every value.
-    return df, F.coalesce(scaled + F.lit(1), F.lit(0)).cast("long")
+    return joined, F.coalesce(scaled + F.lit(1), F.lit(0)).cast("long")
 
 
 def interleave_bits(keys: list[Column], bits: int = KEY_BITS + 1) -> Column:
@@ -100,7 +114,7 @@ def zorder_cluster(df: DataFrame, path: str, partition_by: list[str], cols: list
     keyed = df
     keys = []
     for name in cols:
-        keyed, key = _ordinal_key(keyed, name)
+        keyed, key = _ordinal_key(keyed, name, partition_by)
         keys.append(key)
     z = interleave_bits(keys) if len(keys) > 1 else keys[0]
     keyed = keyed.withColumn("_z", z)
