@@ -1,5 +1,6 @@
 import glob
 import os
+from datetime import date
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -80,3 +81,19 @@ def test_text_key_falls_back_to_leading_bytes(spark, monkeypatch):
     keyed, key = layout._ordinal_key(df, "t")
     got = {r["t"]: r["k"] for r in keyed.select("t", key.alias("k")).collect()}
     assert got[None] == 0 < got["A"] <= got["B"] <= got["Ba"] < got["zz"]
+
+
+def test_zorder_balances_columns_inside_each_partition(spark, scratch):
+    # Two months whose dates cover a small part of the whole date range.
+    rows = spark.range(0, 2 * 30 * 256).select(
+        (F.col("id") / (30 * 256)).cast("int").alias("month"),
+        F.expr("date_add(date'2024-01-01', cast(id / (30 * 256) as int) * 400 + cast(id / 256 as int) % 30)")
+        .alias("trip_date"),
+        (F.col("id") % 256).cast("int").alias("zone"))
+    zorder_cluster(rows, f"{scratch}/m", ["month"], ["trip_date", "zone"], rows_per_file=480)
+    one_day = _files_touched(f"{scratch}/m/month=0", "trip_date", date(2024, 1, 10))
+    one_zone = _files_touched(f"{scratch}/m/month=0", "zone", 100)
+    total = len(files_under(f"{scratch}/m/month=0"))
+    assert total >= 16
+    # A point filter on either column skips most of the partition's files.
+    assert one_day <= total // 2 and one_zone <= total // 2
