@@ -117,3 +117,16 @@ def test_clean_zones_trims_only_spaces(spark):
     rows = clean_zones(raw).collect()
     assert rows[0]["borough"] == "Queens" and rows[0]["zone"] == "Zone " and rows[0]["service_zone"] is None
     assert rows[1]["LocationID"] is None and rows[1]["borough"] == "harbor point" and rows[1]["zone"] == "A  B"
+
+
+def test_zone_csv_keeps_text_and_types_the_id(spark, scratch):
+    from tripmart.sources.feed import read_zone_csv
+
+    path = f"{scratch}/zones.csv"
+    with open(path, "w") as f:
+        f.write('LocationID,Borough,Zone,service_zone\n1, Northfield ,Dun Junction,N/A\n2,,NA,Core Zone\n,Unknown,,\n')
+    rows = read_zone_csv(spark, path).collect()
+    assert [r["LocationID"] for r in rows] == [1, 2, None]
+    assert rows[0]["Borough"] == " Northfield " and rows[0]["service_zone"] == "N/A"
+    assert rows[1]["Borough"] is None and rows[1]["Zone"] == "NA"
+    assert dict(read_zone_csv(spark, path).dtypes)["LocationID"] == "int"

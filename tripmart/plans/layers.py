@@ -29,7 +29,7 @@ from tripmart.schemas import (
     SILVER_ZONES,
 )
 from tripmart.session import pin_utc, save_point
-from tripmart.sources.feed import read_landing_table
+from tripmart.sources.feed import read_landing_table, read_zone_csv
 from tripmart.sources.landing import bronze_rows
 from tripmart.sources.tables import read_table, write_table
 
@@ -50,10 +50,18 @@ class Inputs:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Inputs":
-        """Read ``trip_records`` and ``zone_lookup`` Parquet tables from ``folder``."""
+        """Read ``trip_records`` and ``zone_lookup`` from ``folder``.
+
+        The zone reference may be Parquet (``zone_lookup.parquet``) or the raw CSV
+        with a header (``zone_lookup.csv``), whose types are then inferred.
+        """
         pin_utc(spark)
         landed = read_landing_table(spark, os.path.join(folder, "trip_records.parquet"))
-        zones = spark.read.parquet(os.path.join(folder, "zone_lookup.parquet")).select(*RAW_ZONES.fieldNames())
+        csv = os.path.join(folder, "zone_lookup.csv")
+        if "://" not in folder and os.path.exists(csv):
+            zones = read_zone_csv(spark, csv).select(*RAW_ZONES.fieldNames())
+        else:
+            zones = spark.read.parquet(os.path.join(folder, "zone_lookup.parquet")).select(*RAW_ZONES.fieldNames())
         return cls(spark, landed, zones, folder)
 
     @property
