@@ -9,6 +9,7 @@ write to a new folder.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,12 +48,21 @@ def read_table(spark: SparkSession, path: str, schema=None, fmt: str = "parquet"
 
 
 def read_partition(spark: SparkSession, path: str, schema, **values: int) -> DataFrame:
-    """Rows of one partition, e.g. ``year=2024, month=3``.
+    """Rows of one partition, e.g. ``year=2024, month=3`` (given in partitioning order).
 
-    The equality filters on partition columns become partition filters, so
-    only that partition's folder is listed and read.
+    Only that partition's folder is listed and read: the reader is pointed at
+    ``path/year=2024/month=3`` with ``basePath`` set to the table, so the
+    partition columns still come from the folder names. A partition that does
+    not exist reads as no rows.
     """
-    df = read_table(spark, path, schema)
+    folder = "/".join([path.rstrip("/")] + [f"{name}={value}" for name, value in values.items()])
+    reader = spark.read.format("parquet").schema(schema).option("basePath", path)
+    try:
+        df = reader.load(folder).select(*schema.fieldNames())
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
     for name, value in values.items():
         df = df.where(F.col(name) == F.lit(value))
     return df
