@@ -112,3 +112,17 @@ def test_landing_folder_reads_months_with_wider_and_extra_columns(spark, scratch
     rows = sorted((r["month"], r["PULocationID"], r["trip_time"], r["source_file"]) for r in df.collect())
     assert rows == [(1, 7, 60, "trips_2024-01_000.parquet"), (2, 8, 90, "trips_2024-02_000.parquet")]
     assert [(f.name, f.dataType) for f in df.schema] == [(f.name, f.dataType) for f in LANDED_TRIPS]
+
+
+def test_read_partition_opens_only_that_folder(spark, scratch):
+    from tripmart.sources.tables import read_partition
+
+    current = current_landings(sample(spark))
+    path = f"{scratch}/bronze"
+    landing.backfill_months(current, spark.createDataFrame([("2024", "01"), ("2024", "02")],
+                                                           "year string, month string"), path)
+    feb = read_partition(spark, path, BRONZE_TRIPS, year=2024, month=2)
+    assert feb.count() == 2 and feb.columns == BRONZE_TRIPS.fieldNames()
+    assert {(r["year"], r["month"]) for r in feb.collect()} == {(2024, 2)}
+    assert "month=2" in feb.inputFiles()[0]
+    assert read_partition(spark, path, BRONZE_TRIPS, year=2023, month=5).count() == 0
