@@ -193,11 +193,11 @@ MART_BUILDERS = {
 
 
 def build_marts(silver: DataFrame, zones: DataFrame | ZoneDimension,
-                cube: DataFrame | None = None) -> dict[str, DataFrame]:
-    """All three marts (lazy) from silver trips and silver zones."""
+                cube: DataFrame | None = None, names: list[str] | None = None) -> dict[str, DataFrame]:
+    """The marts (lazy) from silver trips and silver zones: all three, or only ``names``."""
     dim = zones if isinstance(zones, ZoneDimension) else ZoneDimension.of(zones)
     base = cube if cube is not None else trip_cube(silver)
-    return {name: build(base, dim) for name, build in MART_BUILDERS.items()}
+    return {name: build(base, dim) for name, build in MART_BUILDERS.items() if names is None or name in names}
 
 
 def mart_totals(mart: DataFrame) -> DataFrame:

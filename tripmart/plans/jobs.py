@@ -204,7 +204,7 @@ def unmatched_zone_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _write_one_mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     inputs = _inputs(spark, data_dir)
-    built = layers.marts(inputs)
+    built = layers.marts(inputs, names=[name])
     root = new_run_folder(spark, "gold")
     paths = layers.write_marts(built, root, [name])
     return layers.read_mart(spark, paths[name], name)
@@ -289,7 +289,7 @@ def silver_month_refresh(spark: SparkSession, data_dir: str, source_file: str |
 def _clustered_mart(spark: SparkSession, data_dir: str, name: str, cols: list[str],
                     rows_per_file: int) -> DataFrame:
     inputs = _inputs(spark, data_dir)
-    paths = layers.write_marts(layers.marts(inputs), new_run_folder(spark, "gold"), [name])
+    paths = layers.write_marts(layers.marts(inputs, names=[name]), new_run_folder(spark, "gold"), [name])
     dest = os.path.join(new_run_folder(spark, "clustered"), name)
     zorder_cluster(layers.read_mart(spark, paths[name], name), dest, MART_PARTITIONS[name], cols, rows_per_file)
     return layers.read_mart(spark, dest, name)
@@ -313,7 +313,8 @@ def cluster_daily_service(spark: SparkSession, data_dir: str, rows_per_file: int
 def compact_daily_zone(spark: SparkSession, data_dir: str, rows_per_file: int = 1_000_000) -> DataFrame:
     """Rewrite daily_zone into fewer, larger files in a new folder."""
     inputs = _inputs(spark, data_dir)
-    paths = layers.write_marts(layers.marts(inputs), new_run_folder(spark, "gold"), ["daily_zone"])
+    paths = layers.write_marts(layers.marts(inputs, names=["daily_zone"]), new_run_folder(spark, "gold"),
+                               ["daily_zone"])
     dest = os.path.join(new_run_folder(spark, "compacted"), "daily_zone")
     compact_files(layers.read_mart(spark, paths["daily_zone"], "daily_zone"), dest,
                   MART_PARTITIONS["daily_zone"], rows_per_file)
@@ -324,7 +325,7 @@ def compact_daily_zone(spark: SparkSession, data_dir: str, rows_per_file: int =
 
 
 def _mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return layers.marts(_inputs(spark, data_dir))[name]
+    return layers.marts(_inputs(spark, data_dir), names=[name])[name]
 
 
 def driver_earnings_top10(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -407,7 +408,8 @@ def run_insight_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def _export(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> dict[str, str]:
     """Export marts built from one checkpointed trip cube straight to unpartitioned folders."""
     inputs = _inputs(spark, data_dir)
-    built = layers.marts(inputs, checkpoint_cube=True)
+    # The cube is saved only when several marts are built from it.
+    built = layers.marts(inputs, checkpoint_cube=not names or len(names) > 1, names=names)
     stage = new_run_folder(spark, "stage")
     exports = {}
     for name in names or MART_NAMES:

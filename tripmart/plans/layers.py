@@ -108,7 +108,7 @@ def enriched_trips(inputs: Inputs) -> DataFrame:
     return enrich_trips(silver_trips(inputs), zone_dimension(inputs))
 
 
-def marts(inputs: Inputs, checkpoint_cube: bool = False) -> dict[str, DataFrame]:
+def marts(inputs: Inputs, checkpoint_cube: bool = False, names: list[str] | None = None) -> dict[str, DataFrame]:
     """The three marts (lazy), all rolled up from one trip cube.
 
     With ``checkpoint_cube`` the cube is computed once and saved to the
@@ -117,7 +117,7 @@ def marts(inputs: Inputs, checkpoint_cube: bool = False) -> dict[str, DataFrame]
     cube = trip_cube(silver_trips(inputs))
     if checkpoint_cube:
         cube = save_point(cube)
-    return build_marts(None, zone_dimension(inputs), cube=cube)
+    return build_marts(None, zone_dimension(inputs), cube=cube, names=names)
 
 
 # ---------------------------------------------------------------- writers
