@@ -47,6 +47,8 @@ class Inputs:
     zones: DataFrame
     folder: str | None = None
     _scan_partitions: int | None = None
+    _current: DataFrame | None = None
+    _zones: ZoneDimension | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Inputs":
@@ -82,9 +84,11 @@ def current_rows(inputs: Inputs) -> DataFrame:
     :func:`spread_thin_input`), so normalisation runs in parallel and a
     silver write then produces one file per month.
     """
-    rows = current_landings(inputs.landed)
-    pickup = F.col("pickup_datetime")
-    return spread_thin_input(rows, inputs.scan_partitions, [F.year(pickup), F.month(pickup)])
+    if inputs._current is None:
+        rows = current_landings(inputs.landed)
+        pickup = F.col("pickup_datetime")
+        inputs._current = spread_thin_input(rows, inputs.scan_partitions, [F.year(pickup), F.month(pickup)])
+    return inputs._current
 
 
 def normalized_trips(inputs: Inputs, processed_at: Column | None = None) -> DataFrame:
@@ -101,7 +105,10 @@ def silver_zones(inputs: Inputs) -> DataFrame:
 
 
 def zone_dimension(inputs: Inputs) -> ZoneDimension:
-    return ZoneDimension.of(silver_zones(inputs))
+    """Silver zones measured once per set of inputs."""
+    if inputs._zones is None:
+        inputs._zones = ZoneDimension.of(silver_zones(inputs))
+    return inputs._zones
 
 
 def enriched_trips(inputs: Inputs) -> DataFrame:
