@@ -46,6 +46,7 @@ CASES = [
     (jobs.landing_audit, sql.LANDING_AUDIT_SQL),
     (jobs.hourly_pickup_demand, sql.HOURLY_PICKUP_DEMAND_SQL),
     (jobs.base_dispatch_volume, sql.BASE_DISPATCH_VOLUME_SQL),
+    (jobs.top_routes_by_month, sql.TOP_ROUTES_BY_MONTH_SQL),
 ]
 
 
@@ -81,7 +82,8 @@ def test_ordered_reports_keep_their_order(spark, folder, duck):
                            (jobs.borough_demand, sql.BOROUGH_DEMAND_SQL),
                            (jobs.driver_earnings_top10, sql.DRIVER_EARNINGS_TOP10_SQL),
                            (jobs.weekday_revenue_share, sql.WEEKDAY_REVENUE_SHARE_SQL),
-                           (jobs.hourly_pickup_demand, sql.HOURLY_PICKUP_DEMAND_SQL)]:
+                           (jobs.hourly_pickup_demand, sql.HOURLY_PICKUP_DEMAND_SQL),
+                           (jobs.top_routes_by_month, sql.TOP_ROUTES_BY_MONTH_SQL)]:
         assert [tuple(r) for r in job(spark, folder).collect()] == [tuple(r) for r in duck.sql(statement).fetchall()]
 
 

@@ -222,3 +222,25 @@ def base_dispatch_volume(silver: DataFrame) -> DataFrame:
     month_total = F.sum("trips").over(Window.partitionBy("year", "month"))
     return g.withColumn("trip_share_pct", percent_of("trips", month_total, DecimalType(12, 2),
                                                      num_type=DecimalType(20, 0), den_type=DecimalType(20, 0)))
+
+
+def top_routes_by_month(daily_zone: DataFrame, k: int = 10) -> DataFrame:
+    """year, month, route_rank, PULocationID, DOLocationID, pickup_zone, dropoff_zone, trips, total_revenue.
+
+    The ``k`` busiest pickup-dropoff zone pairs of each month, by trips, then
+    revenue, then the ids. The window runs over one row per zone pair and
+    month, so a month's partition is bounded by the number of zone pairs.
+    """
+    pairs = daily_zone.groupBy("year", "month", "PULocationID", "DOLocationID").agg(
+        F.max("pickup_zone").alias("pickup_zone"),
+        F.max("dropoff_zone").alias("dropoff_zone"),
+        F.sum("trip_count").cast("long").alias("trips"),
+        F.sum("total_revenue").cast(D22).alias("total_revenue"),
+    )
+    order = Window.partitionBy("year", "month").orderBy(
+        F.col("trips").desc(), F.col("total_revenue").desc_nulls_last(),
+        F.col("PULocationID").asc_nulls_last(), F.col("DOLocationID").asc_nulls_last())
+    ranked = pairs.withColumn("route_rank", F.row_number().over(order).cast("int"))
+    return ranked.where(F.col("route_rank") <= k).select(
+        "year", "month", "route_rank", "PULocationID", "DOLocationID", "pickup_zone", "dropoff_zone",
+        "trips", "total_revenue").orderBy("year", "month", "route_rank")

@@ -503,3 +503,14 @@ FROM (SELECT dispatching_base_num, year, month, CAST(count(*) AS BIGINT) AS trip
         CAST(sum(total_amount) AS DECIMAL(22,2)) AS total_revenue,
         CAST(sum(driver_pay) AS DECIMAL(22,2)) AS total_driver_pay
       FROM silver GROUP BY dispatching_base_num, year, month)"""
+
+TOP_ROUTES_BY_MONTH_SQL = with_(*ENRICHED_CTES, DAILY_ZONE_CTE) + """SELECT year, month, route_rank, "PULocationID",
+  "DOLocationID", pickup_zone, dropoff_zone, trips, total_revenue
+FROM (SELECT *, CAST(row_number() OVER (PARTITION BY year, month ORDER BY trips DESC, total_revenue DESC NULLS LAST,
+        "PULocationID" ASC NULLS LAST, "DOLocationID" ASC NULLS LAST) AS INTEGER) AS route_rank
+      FROM (SELECT year, month, "PULocationID", "DOLocationID", max(pickup_zone) AS pickup_zone,
+              max(dropoff_zone) AS dropoff_zone, CAST(sum(trip_count) AS BIGINT) AS trips,
+              CAST(sum(total_revenue) AS DECIMAL(22,2)) AS total_revenue
+            FROM daily_zone GROUP BY year, month, "PULocationID", "DOLocationID"))
+WHERE route_rank <= 10
+ORDER BY year, month, route_rank"""

@@ -388,6 +388,11 @@ def base_dispatch_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.base_dispatch_volume(layers.silver_trips(_inputs(spark, data_dir)))
 
 
+def top_routes_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten busiest pickup-dropoff zone pairs of each month, with trips and revenue."""
+    return reports.top_routes_by_month(_mart(spark, data_dir, "daily_zone"), 10)
+
+
 def run_insight_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """All seven reports over the serving copies of freshly built marts."""
     exports = _export(spark, data_dir)
