@@ -69,3 +69,26 @@ def test_zone_key_quality(spark):
                              (None, "C", "c", None), (None, "D", "d", None)])
     r = zone_key_quality(zones).first()
     assert (r["total_rows"], r["null_ids"], r["duplicate_ids"]) == (5, 2, 2)
+
+
+def test_landing_audit(spark):
+    from tripmart.operators.quality import landing_audit
+
+    rows = [trip(file_landed_at=T1)] * 3 + [trip(file_landed_at=T2)] * 2 + \
+        [trip(source_file="trips_2024-02_000.parquet", month=2, file_landed_at=T2)]
+    audit = {(r["source_file"], r["landing_number"]): r for r in landing_audit(landed_df(spark, rows)).collect()}
+    first, second = audit[("trips_2024-01_000.parquet", 1)], audit[("trips_2024-01_000.parquet", 2)]
+    assert (first["rows"], first["is_current"], first["row_change"]) == (3, False, None)
+    assert (second["rows"], second["is_current"], second["row_change"]) == (2, True, -1)
+    assert audit[("trips_2024-02_000.parquet", 1)]["is_current"] is True
+
+
+def test_unmatched_zone_ids(spark):
+    from tripmart.operators.enrich import unmatched_zone_trips
+
+    rows = [trip(), trip(PULocationID=0), trip(PULocationID=0, DOLocationID=999), trip(DOLocationID=56)]
+    silver = validate_trips(normalize_trips(landed_df(spark, rows)))
+    zones = zones_df(spark, [(1, "A", "a", None), (2, "B", "b", None), (56, "C", "c", None), (56, "D", "d", None),
+                             (None, "E", "e", None)])
+    got = sorted(tuple(r) for r in unmatched_zone_trips(silver, zones).collect())
+    assert got == [("dropoff", 999, 1), ("pickup", 0, 2)]
