@@ -9,9 +9,10 @@ from tripmart.functions.columns import (
     money,
     nz,
     sum_of,
+    to_money,
     weekend_flag,
 )
-from tripmart.functions.decimals import exact_mean, exact_ratio, percent_of
+from tripmart.functions.decimals import exact_mean, exact_ratio, mean6_then_cents, percent_of
 
 __all__ = [
     "airport_flag",
@@ -20,10 +21,12 @@ __all__ = [
     "duration_minutes",
     "exact_mean",
     "exact_ratio",
+    "mean6_then_cents",
     "flag_is_yes",
     "money",
     "nz",
     "percent_of",
     "sum_of",
+    "to_money",
     "weekend_flag",
 ]
