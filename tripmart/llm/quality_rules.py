@@ -15,6 +15,8 @@ from tripmart.llm.corpus import NO_ID, SPACES, by_key, saved, text_or_empty
 
 #: Words in windows of this length count as repeated if the text has the window twice.
 REPEAT_WINDOW = 5
+#: Added to the counts of a bucket before they are compared.
+PRIOR = 5.0
 
 
 def _repeated_words(hashes: Column, ordered: Column) -> Column:
@@ -54,15 +56,19 @@ def _buckets(hashes: Column, size: int) -> Column:
 
 
 def bucket_ratios(docs: DataFrame, trusted: DataFrame, buckets: int) -> DataFrame:
-    """(bucket, ratio): log of the bucket's share in trusted documents over that in all documents, each count raised by one."""
+    """(bucket, ratio): log of the bucket's count in trusted documents over the count expected from all documents.
+
+    Both counts are raised by ``PRIOR``, so that a rare word says little whether or not a trusted document has it.
+    """
     words = docs.select("doc_id", F.array_remove(F.split(text_or_empty(), f"[{SPACES}]+"), "").alias("words"))
     words = words.select("doc_id", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
     flagged = words.join(F.broadcast(trusted.select("doc_id", F.lit(1).alias("good"))), "doc_id", "left")
     counts = (flagged.select(F.coalesce("good", F.lit(0)).alias("good"), F.explode(_buckets(F.col("hashes"), buckets)).alias("bucket"))
               .groupBy("bucket").agg(F.count("*").alias("all"), F.sum("good").alias("good")))
     counts = saved(counts, "bucket-counts")
-    total = counts.agg(F.coalesce(F.sum("all"), F.lit(0)), F.coalesce(F.sum("good"), F.lit(0))).first()
-    return counts.select("bucket", (F.log((F.col("good") + 1) / F.lit(float(total[1] + buckets))) - F.log((F.col("all") + 1) / F.lit(float(total[0] + buckets)))).alias("ratio"))
+    total, good = counts.agg(F.coalesce(F.sum("all"), F.lit(0)), F.coalesce(F.sum("good"), F.lit(0))).first()
+    expected = F.col("all") * F.lit(good / total if total else 0.0)
+    return counts.select("bucket", F.log((F.col("good") + PRIOR) / (expected + PRIOR)).alias("ratio"))
 
 
 def _judged(docs: DataFrame, trusted: DataFrame, threshold: float, buckets: int, trusted_limit: int) -> DataFrame:
@@ -78,7 +84,7 @@ def _judged(docs: DataFrame, trusted: DataFrame, threshold: float, buckets: int,
     return scored.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))
 
 
-def judge_documents(docs: DataFrame, trusted: DataFrame, threshold: float = -0.15, buckets: int = 1 << 17, trusted_limit: int = 20_000) -> DataFrame:
+def judge_documents(docs: DataFrame, trusted: DataFrame, threshold: float = -0.2, buckets: int = 1 << 17, trusted_limit: int = 20_000) -> DataFrame:
     """(doc_id, measures, base_failed, score, kept) for every row of ``docs`` (doc_id, text).
 
     ``trusted`` holds doc_ids of trusted documents; the ``trusted_limit`` of them
@@ -93,7 +99,7 @@ def judge_documents(docs: DataFrame, trusted: DataFrame, threshold: float = -0.1
     return _judged(docs, trusted, threshold, buckets, trusted_limit).drop("row", "th")
 
 
-def good_documents(docs: DataFrame, trusted: DataFrame, threshold: float = -0.15, buckets: int = 1 << 17, trusted_limit: int = 20_000) -> DataFrame:
+def good_documents(docs: DataFrame, trusted: DataFrame, threshold: float = -0.2, buckets: int = 1 << 17, trusted_limit: int = 20_000) -> DataFrame:
     """The rows of ``docs`` that :func:`judge_documents` keeps."""
     rejected = _judged(docs, trusted, threshold, buckets, trusted_limit).where("not kept")
     rejected = rejected.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), "th").distinct()
