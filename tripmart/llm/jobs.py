@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.corpus import read_table
 from tripmart.llm.decontamination import contaminated_documents
+from tripmart.llm.html_extraction import extract_text
 from tripmart.llm.kd_sharding import shard_documents
 from tripmart.llm.poisson_mixing import mix_sources
 from tripmart.llm.quality_rules import judge_documents
@@ -60,3 +61,8 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus with each source at its target weight, every copy of a document a row of its own."""
     return mix_sources(read_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
