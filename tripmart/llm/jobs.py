@@ -12,6 +12,8 @@ from tripmart.llm.corpus import read_table
 from tripmart.llm.decontamination import contaminated_documents
 from tripmart.llm.html_extraction import extract_text
 from tripmart.llm.kd_sharding import shard_documents
+from tripmart.llm.language_model import score_texts
+from tripmart.llm.personal_data import find_personal_data
 from tripmart.llm.poisson_mixing import mix_sources
 from tripmart.llm.quality_rules import judge_documents
 from tripmart.llm.simhash_dedup import near_duplicates
@@ -66,3 +68,16 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     return extract_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of each document under word counts and under the interpolated model."""
+    return score_texts(read_table(spark, data_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of personal data in each document."""
+    found = find_personal_data(read_table(spark, data_dir, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, ("email", "ip", "card", "phone")), F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
