@@ -1,13 +1,15 @@
+import glob
 import os
+import shutil
 from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from tests.conftest import landed_df, trip, zones_df
 from tripmart.operators.landings import current_landings
-from tripmart.plans import layers
+from tripmart.plans import jobs, layers
 from tripmart.plans.layers import Inputs
-from tripmart.plans.refresh import affected_months, refresh_gold_months, refresh_silver_months
+from tripmart.plans.refresh import affected_months, before_relanding, refresh_gold_months, refresh_silver_months
 from tripmart.schemas import BRONZE_TRIPS
 from tripmart.sources import landing
 from tripmart.sources.tables import read_table
@@ -83,6 +85,44 @@ def test_month_refresh_equals_full_rebuild(spark, scratch):
             *layers.read_mart(spark, path, name).columns)), name
 
 
+def test_refresh_clears_days_and_months_that_lost_their_rows(spark, scratch):
+    early, late = datetime(2024, 5, 1), datetime(2024, 6, 1)
+    at = lambda m, d: dict(request_datetime=datetime(2024, m, d, 9, 55), pickup_datetime=datetime(2024, m, d, 10), dropoff_datetime=datetime(2024, m, d, 10, 16, 40))
+    old = [trip(**at(2, 3), source_file=FEB, file_landed_at=early), trip(**at(2, 4), source_file=FEB, file_landed_at=early), trip(**at(3, 1), source_file=FEB, file_landed_at=early)]
+    new = [trip(**at(2, 4), source_file=FEB, file_landed_at=late)]
+    landed = landed_df(spark, old + new)
+    after = _inputs(spark, landed)
+    before = before_relanding(after, FEB)
+    layers.write_silver_trips(before, f"{scratch}/silver")
+    gold = layers.write_marts(layers.marts(before), f"{scratch}/gold")
+    assert layers.read_silver(spark, f"{scratch}/silver").count() == 3
+    months = affected_months(landed, FEB)
+    refresh_silver_months(after, f"{scratch}/silver", months)
+    refresh_gold_months(after, gold, months)
+    assert layers.read_silver(spark, f"{scratch}/silver").count() == 1
+    for name, path in gold.items():
+        assert [r["total_trips"] for r in layers.read_mart(spark, path, name).withColumn("total_trips", F.lit(1)).collect()] == [1], name
+
+
+def test_rejection_percentage_rounds_half_up():
+    assert layers.half_up_percentage(1, 800) == 0.13 and layers.half_up_percentage(0, 0) is None
+
+
+def test_a_second_run_sees_new_files_and_zones(spark, scratch):
+    path, zones = f"{scratch}/trip_records.parquet", f"{scratch}/zone_lookup.parquet"
+    landed_df(spark, [trip()]).write.parquet(path)
+    zones_df(spark, [(1, "A", "a", "x")]).write.parquet(zones)
+    assert jobs.enriched_trips(spark, scratch).select("pickup_zone").collect() == [("a",)]
+    landed_df(spark, [trip(source_file=FEB), trip(source_file=FEB)]).coalesce(1).write.parquet(f"{scratch}/new")
+    for f in glob.glob(f"{scratch}/new/part-*.parquet"):
+        shutil.copy(f, path)  # Spark is not told of the new file
+    zones_df(spark, [(1, "A", "b", "x")]).write.parquet(f"{scratch}/zones")
+    for f in glob.glob(f"{scratch}/zones/part-*.parquet"):
+        shutil.copy(f, zones)
+    assert jobs.current_trip_landings(spark, scratch).count() == 3
+    assert jobs.enriched_trips(spark, scratch).count() == 6
+
+
 def test_silver_write_reports_figures(spark, scratch):
     figures = layers.write_silver_trips(_inputs(spark, sample(spark)), f"{scratch}/s")
     assert figures == {"initial_count": 4, "valid_count": 4, "rejected_count": 0, "rejection_pct": 0.0}

@@ -73,14 +73,14 @@ def test_zorder_on_text_and_boolean_keeps_rows(spark, scratch):
         assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
 
 
-def test_text_key_falls_back_to_leading_bytes(spark, monkeypatch):
+def test_text_key_keeps_the_order_of_many_long_texts(spark):
     from tripmart.operators import layout
 
-    monkeypatch.setattr(layout, "DEFAULT_BROADCAST_ROWS", 1)
-    df = spark.createDataFrame([("B",), ("Ba",), ("A",), (None,), ("zz",)], "t string")
-    keyed, key = layout._ordinal_key(df, "t")
+    texts = [f"B{i:05d}" for i in range(300)] + ["a", "zz"]
+    keyed, key = layout._ordinal_key(spark.createDataFrame([(t,) for t in texts] + [(None,)], "t string"), "t")
     got = {r["t"]: r["k"] for r in keyed.select("t", key.alias("k")).collect()}
-    assert got[None] == 0 < got["A"] <= got["B"] <= got["Ba"] < got["zz"]
+    in_order = [got[t] for t in sorted(texts)]
+    assert got[None] == 0 < in_order[0] and in_order == sorted(in_order) and len(set(in_order)) > 100
 
 
 def test_zorder_balances_columns_inside_each_partition(spark, scratch):

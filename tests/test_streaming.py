@@ -1,6 +1,7 @@
 import os
 import shutil
 import glob
+import time
 
 from tests.conftest import landed_df, trip
 from tripmart.schemas import BRONZE_COLUMNS, BRONZE_TRIPS
@@ -60,3 +61,22 @@ def test_streaming_silver_keeps_valid_rows_by_pickup_month(spark, scratch):
     ingest.streaming_silver(spark, landing_dir, out, ckpt)
     assert os.path.isdir(os.path.join(out, "year=2024", "month=1"))
     assert spark.read.parquet(out).count() == 2
+
+
+def test_files_weeks_apart_are_taken_once(spark, scratch):
+    landing_dir, out, ckpt = (os.path.join(scratch, n) for n in ("landing", "out", "ckpt"))
+    work = os.path.join(scratch, "work")
+    os.makedirs(work)
+
+    def landed(name, days_ago, **changes):
+        land(spark, landed_df(spark, [trip(**changes)]), landing_dir, work, name)
+        when = time.time() - days_ago * 86400
+        os.utime(os.path.join(landing_dir, "year=2024", "month=01", name), (when, when))
+
+    landed("a.parquet", 60)
+    landed("b.parquet", 1)
+    assert ingest.incremental_ingest(spark, landing_dir, out, ckpt) == 2
+    landed("c.parquet", 40)  # an old file that arrives late
+    landed("a.parquet", 0, tips=7.0)  # a re-landing
+    assert ingest.incremental_ingest(spark, landing_dir, out, ckpt) == 1
+    assert spark.read.schema(BRONZE_TRIPS).parquet(out).where("tips = 7.0").count() == 0

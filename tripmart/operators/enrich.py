@@ -108,11 +108,9 @@ def unmatched_zone_trips(silver: DataFrame, raw_zones: DataFrame) -> DataFrame:
         F.col("LocationID").cast("int").alias("location_id")).distinct()
     ids, n = materialize_and_count(ids)
     ids = hint_broadcast(ids, n <= DEFAULT_BROADCAST_ROWS)
-    per_side = silver.select(
-        F.explode(F.array(
-            F.struct(F.lit("pickup").alias("side"), F.col("PULocationID").alias("location_id")),
-            F.struct(F.lit("dropoff").alias("side"), F.col("DOLocationID").alias("location_id")),
-        )).alias("s")
-    ).select("s.side", "s.location_id")
-    counts = per_side.groupBy("side", "location_id").agg(F.count(F.lit(1)).alias("trips"))
+    pairs = silver.groupBy("PULocationID", "DOLocationID").agg(F.count(F.lit(1)).alias("trips"))
+    sides = F.array(F.struct(F.lit("pickup").alias("side"), F.col("PULocationID").alias("location_id")),
+                    F.struct(F.lit("dropoff").alias("side"), F.col("DOLocationID").alias("location_id")))
+    counts = (pairs.select("trips", F.explode(sides).alias("s")).groupBy("s.side", "s.location_id")
+              .agg(F.sum("trips").alias("trips")))
     return counts.join(ids, "location_id", "left_anti").select("side", "location_id", "trips")

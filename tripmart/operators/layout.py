@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, TimestampType
 
@@ -60,20 +60,13 @@ def _ordinal_key(df: DataFrame, name: str, partition_by: list[str] | None = None
     if isinstance(dtype, BooleanType):
         return df, F.when(F.col(name), F.lit(top)).otherwise(F.lit(0))
     if isinstance(dtype, StringType):
+        # Sorted ranges of the distinct texts: the number of a text's range keeps their order.
         values, n = materialize_and_count(df.select(name).distinct().where(F.col(name).isNotNull()))
-        if n > DEFAULT_BROADCAST_ROWS:
-            # Too many distinct texts to rank in one task: use the leading bytes
-            # of the UTF-8 text, which keep code-point order, as the key.
-            values.unpersist()
-            two_bytes = F.expr(f"rpad(substring(encode(`{name}`, 'UTF-8'), 1, 2), 2, unhex('00'))")
-            prefix = F.conv(F.hex(two_bytes), 16, 10).cast("long")
-            return df, F.coalesce(F.shiftright(prefix, 16 - KEY_BITS) + F.lit(1), F.lit(0))
-        # A bounded number of distinct values (a handful of boroughs): rank them
-        # in one small window and broadcast the ranks.
-        ranks = values.select(name, F.dense_rank().over(Window.orderBy(name)).alias(f"_rank_{name}"))
-        joined = df.join(F.broadcast(ranks), [name], "left")
-        scale = top / max(n, 1)
-        return joined, F.coalesce(F.floor(F.col(f"_rank_{name}") * F.lit(scale)), F.lit(0)).cast("long")
+        ranges = max(1, min(n, top))
+        ranks, n = materialize_and_count(values.repartitionByRange(ranges, name).select(name, F.spark_partition_id().alias(f"_rank_{name}")))
+        joined = df.join(hint_broadcast(ranks, n <= DEFAULT_BROADCAST_ROWS), [name], "left")
+        key = F.floor(F.col(f"_rank_{name}") * F.lit(top / ranges)) + 1
+        return joined, F.coalesce(key, F.lit(0)).cast("long")
     if isinstance(dtype, (DateType, TimestampType)):
         value = F.unix_date(F.col(name)) if isinstance(dtype, DateType) else F.unix_seconds(F.col(name))
     elif isinstance(dtype, NumericType):

@@ -182,7 +182,7 @@ def run_insight_reports(marts: dict[str, DataFrame]) -> DataFrame:
         mart = mart.toDF(*[c.lower() for c in mart.columns])
         result = report(mart)
         parts.append(result.select(F.lit(name).alias("report"),
-                                   F.to_json(F.struct(*result.columns)).alias("row")))
+                                   F.to_json(F.struct(*result.columns), {"ignoreNullFields": "false"}).alias("row")))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

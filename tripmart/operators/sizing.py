@@ -2,24 +2,25 @@
 
 A side is broadcast only after its row count, measured on the data itself, is
 below a limit; otherwise the join is left to a shuffle, where adaptive
-execution splits skewed partitions. The counted side is persisted first so
-the count and the join read the same, already computed rows; it keeps its
-lineage, so a lost executor's blocks are simply recomputed.
+execution splits skewed partitions. The counted side is saved first, so that
+the count and the join read the same rows. It is never cached: a cached plan
+would answer a later read of the same path, even after new files landed there.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.session import save_point
+
 # Dimension tables and per-file landing lists stay far below this.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 200_000
 
 
 def materialize_and_count(df: DataFrame) -> tuple[DataFrame, int]:
-    """Persist ``df`` (memory, spilling to disk) and count its rows."""
-    saved = df.persist(StorageLevel.MEMORY_AND_DISK)
+    """Save ``df`` in the shared folder and count its rows."""
+    saved = save_point(df)
     return saved, saved.count()
 
 
@@ -33,22 +34,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return hint_broadcast(saved, rows <= max_rows)
 
 
-def spread_thin_input(df: DataFrame, scan_partitions: int, by: list | None = None) -> DataFrame:
-    """Redistribute rows when a scan yields fewer tasks than the cluster has cores.
-
-    A large input is split by the scan into many more tasks than cores and
-    is returned unchanged (no shuffle). A thin one, such as a single small
-    file with one row group, would run every later per-row step in one task;
-    it is hash-partitioned on ``by`` (or round-robin) over all cores instead.
-    Only small inputs can be thin, so the shuffle is cheap and cannot be skewed
-    into a large task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if scan_partitions >= cores:
-        return df
-    return df.repartition(cores, *by) if by else df.repartition(cores)
-
-
 def writer_tasks(df: DataFrame) -> int:
     """How many tasks should write a partitioned table: one per core of the cluster.
 

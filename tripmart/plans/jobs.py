@@ -63,12 +63,11 @@ def build_bronze_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_trip_month(spark: SparkSession, data_dir: str, year: int = 2026, month: int = 4) -> DataFrame:
-    """Land one month's current files into its bronze partition (twice: a rerun changes nothing)."""
+    """Land one month's current files into its bronze partition."""
     inputs = _inputs(spark, data_dir)
     path = os.path.join(new_run_folder(spark, "landing"), "bronze_trips")
     current = layers.current_rows(inputs)
     landing.land_month(current, path, year, month)
-    landing.land_month(current, path, year, month)
     return read_partition(spark, path, BRONZE_TRIPS, year=year, month=month)
 
 
@@ -261,12 +260,13 @@ def reconcile_marts_with_silver(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def gold_month_refresh(spark: SparkSession, data_dir: str, source_file: str | None = None) -> DataFrame:
-    """Build gold, then rebuild only the months a re-landed file touches; return those borough rows."""
-    from tripmart.plans.refresh import affected_months, latest_relanded_file, refresh_gold_months
+    """Build gold as it was before a re-landing, then rebuild only the months a re-landed file touches; return those borough rows."""
+    from tripmart.plans.refresh import affected_months, before_relanding, latest_relanded_file, refresh_gold_months
 
     inputs = _inputs(spark, data_dir)
     name = source_file or latest_relanded_file(inputs.landed)
-    paths = layers.write_marts(layers.marts(inputs, checkpoint_cube=True), new_run_folder(spark, "gold"))
+    earlier = layers.marts(before_relanding(inputs, name), checkpoint_cube=True)
+    paths = layers.write_marts(earlier, new_run_folder(spark, "gold"))
     months = affected_months(inputs.landed, name)
     refresh_gold_months(inputs, paths, months)
     mart = layers.read_mart(spark, paths["daily_borough"], "daily_borough")
@@ -274,12 +274,12 @@ def gold_month_refresh(spark: SparkSession, data_dir: str, source_file: str | No
 
 
 def silver_month_refresh(spark: SparkSession, data_dir: str, source_file: str | None = None) -> DataFrame:
-    """Build silver, then rebuild only the pickup months a re-landed file touches; return those rows."""
-    from tripmart.plans.refresh import affected_months, latest_relanded_file, refresh_silver_months
+    """Build silver as it was before a re-landing, then rebuild only the pickup months a re-landed file touches; return those rows."""
+    from tripmart.plans.refresh import affected_months, before_relanding, latest_relanded_file, refresh_silver_months
 
     inputs = _inputs(spark, data_dir)
     name = source_file or latest_relanded_file(inputs.landed)
-    path = _built_silver(spark, inputs, "silver")
+    path = _built_silver(spark, before_relanding(inputs, name), "silver")
     months = affected_months(inputs.landed, name)
     refresh_silver_months(inputs, path, months)
     silver = layers.read_silver(spark, path)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 import os
 from dataclasses import dataclass
+from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from tripmart.operators.landings import current_landings
 from tripmart.operators.marts import build_marts, trip_cube
 from tripmart.operators.normalize import clean_zones, normalize_trips
 from tripmart.operators.quality import all_rules_pass, zone_key_quality
-from tripmart.operators.sizing import spread_thin_input, writer_tasks
+from tripmart.operators.sizing import writer_tasks
 from tripmart.schemas import (
     BRONZE_TRIPS,
     MART_PARTITIONS,
@@ -46,7 +47,6 @@ class Inputs:
     landed: DataFrame
     zones: DataFrame
     folder: str | None = None
-    _scan_partitions: int | None = None
     _current: DataFrame | None = None
     _zones: ZoneDimension | None = None
 
@@ -66,28 +66,14 @@ class Inputs:
             zones = spark.read.parquet(os.path.join(folder, "zone_lookup.parquet")).select(*RAW_ZONES.fieldNames())
         return cls(spark, landed, zones, folder)
 
-    @property
-    def scan_partitions(self) -> int:
-        """How many tasks the scan of the landed trips is split into (planning only, no job)."""
-        if self._scan_partitions is None:
-            self._scan_partitions = self.landed.rdd.getNumPartitions()
-        return self._scan_partitions
-
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(os.path.join(self.folder, f"{name}.parquet"))
 
 
 def current_rows(inputs: Inputs) -> DataFrame:
-    """Rows of the latest landing of every file, all 28 landed columns.
-
-    Thin inputs are spread over all cores by pickup month (see
-    :func:`spread_thin_input`), so normalisation runs in parallel and a
-    silver write then produces one file per month.
-    """
+    """Rows of the latest landing of every file, all 28 landed columns."""
     if inputs._current is None:
-        rows = current_landings(inputs.landed)
-        pickup = F.col("pickup_datetime")
-        inputs._current = spread_thin_input(rows, inputs.scan_partitions, [F.year(pickup), F.month(pickup)])
+        inputs._current = current_landings(inputs.landed)
     return inputs._current
 
 
@@ -167,19 +153,25 @@ def write_silver(raw: DataFrame, path: str, processed_at: Column | None = None)
     ok = all_rules_pass()
     obs = Observation("validation")
     observed = normalized.observe(obs, F.count(F.lit(1)).alias("initial"), F.count_if(ok).alias("valid"))
-    write_table(observed.filter(ok), path, ["year", "month"])
+    # Gathers each month in few tasks; adaptive execution splits large months.
+    write_table(observed.filter(ok).hint("rebalance", "year", "month"), path, ["year", "month"])
     initial, valid = int(obs.get["initial"]), int(obs.get["valid"])
     rejected = initial - valid
     figures = {
         "initial_count": initial,
         "valid_count": valid,
         "rejected_count": rejected,
-        "rejection_pct": round(rejected * 100 / initial, 2) if initial else None,
+        "rejection_pct": half_up_percentage(rejected, initial),
     }
     log.info("silver trips: %s", figures)
     return figures
 
 
+def half_up_percentage(part: int, whole: int) -> float | None:
+    """``part`` of ``whole`` in percent, rounded half-up to two places."""
+    return float((Decimal(part * 100) / whole).quantize(Decimal("0.01"), ROUND_HALF_UP)) if whole else None
+
+
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, SILVER_TRIPS)
 

@@ -25,7 +25,7 @@ from tripmart.plans.layers import MART_NAMES, Inputs
 from tripmart.schemas import MART_PARTITIONS
 from tripmart.session import save_point
 from tripmart.sources.landing import bronze_rows
-from tripmart.sources.tables import export_parquet, replace_partitions, write_table
+from tripmart.sources.tables import export_parquet, replace_months, write_table
 
 
 def latest_relanded_file(landed: DataFrame) -> str | None:
@@ -71,13 +71,24 @@ def _in_months(raw: DataFrame, months: DataFrame) -> DataFrame:
     return keyed.join(keep, ["_y", "_m"], "left_semi").drop("_y", "_m")
 
 
+def _listed(months: DataFrame) -> list[tuple[int, int]]:
+    return [(r["year"], r["month"]) for r in months.orderBy("year", "month").collect()]
+
+
+def before_relanding(inputs: Inputs, source_file: str | None) -> Inputs:
+    """The inputs as they were before the latest landing of ``source_file``."""
+    named = F.col("source_file").eqNullSafe(F.lit(source_file))
+    last = inputs.landed.where(named).agg(F.max("file_landed_at")).first()[0]
+    return Inputs(inputs.spark, inputs.landed.where(~(named & F.col("file_landed_at").eqNullSafe(F.lit(last)))), inputs.zones, inputs.folder)
+
+
 def refresh_silver_months(inputs: Inputs, silver_path: str, months: DataFrame) -> None:
     """Rebuild the silver partitions of ``months`` from all current rows; other months keep their files."""
     from tripmart.operators.normalize import normalize_trips
 
     raw = _in_months(layers.current_rows(inputs), months)
-    rows = normalize_trips(raw).filter(all_rules_pass())
-    replace_partitions(rows, silver_path, ["year", "month"])
+    rows = save_point(normalize_trips(raw).filter(all_rules_pass()))
+    replace_months(rows, silver_path, _listed(months), ["year", "month"])
 
 
 def refresh_gold_months(inputs: Inputs, mart_paths: dict[str, str], months: DataFrame) -> None:
@@ -89,7 +100,7 @@ def refresh_gold_months(inputs: Inputs, mart_paths: dict[str, str], months: Data
     cube = save_point(trip_cube(silver))
     built = build_marts(None, layers.zone_dimension(inputs), cube=cube)
     for name in MART_NAMES:
-        replace_partitions(built[name], mart_paths[name], MART_PARTITIONS[name])
+        replace_months(built[name], mart_paths[name], _listed(months), MART_PARTITIONS[name])
 
 
 def refresh_all(inputs: Inputs, root: str) -> DataFrame:

@@ -28,9 +28,14 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "tripmart", **conf: str) -> SparkSession:
-    """Create (or reuse) a session with the settings above plus ``conf``."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(master: str | None = None, app_name: str = "tripmart", **conf: str) -> SparkSession:
+    """Create (or reuse) a session with the settings above plus ``conf``.
+
+    Without ``master`` the one given to ``spark-submit`` or in Spark's own settings is used.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
@@ -48,10 +53,12 @@ def pin_utc(spark: SparkSession) -> None:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, set up for tests when unset."""
+    """The cluster's shared checkpoint folder; in local mode a temporary one if none is set."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.split("[")[0] == "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="tripmart-checkpoint-")
         spark.conf.set("spark.checkpoint.dir", root)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripmart.operators.sizing import broadcast_if_small
 from tripmart.schemas import BRONZE_COLUMNS
-from tripmart.sources.tables import replace_partitions
+from tripmart.sources.tables import replace_months, replace_partitions
 
 # File name of one month's trip file in the landing area: year, then month.
 MONTH_FILE_PATTERN = r"(\d{4})-(\d{2})"
@@ -35,7 +35,7 @@ def land_month(current: DataFrame, bronze_path: str, year: int, month: int) -> D
     Returns the rows landed (lazily). Other months' partitions keep their files.
     """
     rows = bronze_rows(current).where((F.col("year") == year) & (F.col("month") == month))
-    replace_partitions(rows, bronze_path, ["year", "month"])
+    replace_months(rows, bronze_path, [(year, month)], ["year", "month"])
     return rows
 
 
@@ -70,3 +70,6 @@ def backfill_months(current: DataFrame, schedule: DataFrame, bronze_path: str,
     months = broadcast_if_small(schedule_months(schedule))
     rows = bronze_rows(current).join(months, ["year", "month"], "left_semi").select(*BRONZE_COLUMNS)
     replace_partitions(rows, bronze_path, ["year", "month"])
+    # Listed months without any row are not touched by that write.
+    empty = months.join(current.select("year", "month").distinct(), ["year", "month"], "left_anti").collect()
+    replace_months(rows, bronze_path, [(r["year"], r["month"]) for r in empty], ["year", "month"])

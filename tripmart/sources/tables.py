@@ -2,7 +2,8 @@
 
 A *full replace* rewrites the whole table, schema and partitioning included.
 A *partition replace* rewrites only the partitions present in the written
-rows (dynamic overwrite) and leaves the others as they were. A table is
+rows (dynamic overwrite) and leaves the others as they were; a *month replace*
+rewrites the listed months, those without rows included. A table is
 never rewritten in place while it is being read: compaction and clustering
 write to a new folder.
 """
@@ -31,6 +32,21 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: s
      .partitionBy(*partition_by).save(path))
 
 
+def replace_months(df: DataFrame, path: str, months: list[tuple[int, int]], partition_by: list[str]) -> None:
+    """Replace the whole folder of each of ``months`` with the month's rows of ``df``.
+
+    Days without rows any more disappear, and a month without rows becomes
+    empty. ``partition_by`` starts with year and month; what follows partitions
+    each month's folder. ``months`` is a short list, not data.
+    """
+    for year, month in months:
+        rows = df.where((F.col("year") == year) & (F.col("month") == month)).drop("year", "month")
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        if partition_by[2:]:
+            writer = writer.partitionBy(*partition_by[2:])
+        writer.parquet(f"{path.rstrip('/')}/year={year}/month={month}")
+
+
 def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> None:
     writer = df.write.format(fmt).mode("append")
     if partition_by:
