@@ -33,7 +33,18 @@ CONTEXTS = 32
 STEPS = 4
 _lower = np.arange(256, dtype=np.uint8)
 _lower[65:91] += 32
-BLOCKS = "block long, tuning boolean, ids array<long>, folds array<int>, ends array<int>, codes array<int>, vocabulary array<long>"
+BLOCKS = "block long, tuning boolean, ids array<long>, folds array<int>, ends array<int>, codes binary, vocabulary binary"
+
+
+def _packed(numbers: np.ndarray, width: int) -> bytes:
+    """The low ``width`` bytes of each number, all first bytes first: high bytes are mostly equal and then compress well."""
+    return numbers.view(np.uint8).reshape(len(numbers), -1)[:, :width].T.tobytes()
+
+
+def _unpacked(data: bytes, width: int, kind: type) -> np.ndarray:
+    numbers = np.zeros((len(data) // width, np.dtype(kind).itemsize), np.uint8)
+    numbers[:, :width] = np.frombuffer(data, np.uint8).reshape(width, -1).T
+    return numbers.view(kind).ravel()
 
 
 def _block(docs: list[tuple[int, int, np.ndarray]], tuning: bool) -> pa.RecordBatch:
@@ -42,7 +53,7 @@ def _block(docs: list[tuple[int, int, np.ndarray]], tuning: bool) -> pa.RecordBa
     one = lambda values, kind: pa.array([values], pa.list_(kind))
     return pa.RecordBatch.from_arrays(
         [pa.array([uuid.uuid4().int >> 65]), pa.array([tuning]), one([d[0] for d in docs], pa.int64()), one([d[1] for d in docs], pa.int32()),
-         one(np.cumsum([len(t) for _, _, t in docs]), pa.int32()), one(codes.astype(np.int32), pa.int32()), one(vocabulary.view(np.int64), pa.int64())],
+         one(np.cumsum([len(t) for _, _, t in docs]), pa.int32()), pa.array([_packed(codes.astype(np.uint32), 4)], pa.binary()), pa.array([_packed(vocabulary, 8)], pa.binary())],
         ["block", "tuning", "ids", "folds", "ends", "codes", "vocabulary"])
 
 
@@ -85,10 +96,10 @@ class Block:
 
     @classmethod
     def of(cls, batch: pa.RecordBatch, row: int) -> "Block":
-        ids, folds, ends, codes, words_ = (batch.column(c)[row].values.to_numpy(zero_copy_only=False) for c in ("ids", "folds", "ends", "codes", "vocabulary"))
+        ids, folds, ends = (batch.column(c)[row].values.to_numpy(zero_copy_only=False) for c in ("ids", "folds", "ends"))
         # The start of a text is a context of its own; it comes first, as its hash is the least.
-        vocabulary = np.append(START, words_.view(np.uint64))
-        codes = codes + 1
+        vocabulary = np.append(START, _unpacked(batch.column("vocabulary")[row].as_py(), 8, np.uint64))
+        codes = _unpacked(batch.column("codes")[row].as_py(), 4, np.uint32).astype(np.int64) + 1
         before = np.append(0, codes[:-1])
         before[ends[:-1]] = 0
         pairs, pair_codes = np.unique(mixed(vocabulary[before] * np.uint64(0x9E3779B97F4A7C15) + mixed(vocabulary[codes])), return_inverse=True)
@@ -110,10 +121,9 @@ def _questions(held_out: int, bits: int) -> Callable[[Iterator[pa.RecordBatch]],
                 for kind, (keys, n) in enumerate(zip((block.vocabulary, block.pairs), counts)):
                     bucket = (keys >> np.uint64(64 - bits)).astype(np.int64)
                     cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
-                    packed = (keys if kind == 0 else keys << np.uint64(bits) >> np.uint64(24)).view(np.uint8).reshape(-1, 8)
-                    packed = np.ascontiguousarray(packed[:, :8 if kind == 0 else 5])
+                    rest = keys if kind == 0 else keys << np.uint64(bits) >> np.uint64(24)
                     for a, z in zip(cuts.tolist(), [*cuts[1:].tolist(), len(keys)]):
-                        out.append((int(bucket[a]) * 2 + kind, packed[a:z].tobytes(), n[a:z].astype(np.uint32).tobytes()))
+                        out.append((int(bucket[a]) * 2 + kind, _packed(rest[a:z], 8 if kind == 0 else 5), _packed(n[a:z].astype(np.uint32), 4)))
                 yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in out], pa.int64()), pa.array([batch.column("block")[row].as_py()] * len(out), pa.int64()),
                                                   pa.array([x[1] for x in out], pa.binary()), pa.array([x[2] for x in out], pa.binary())], ["bucket", "block", "keys", "counts"])
     return of
@@ -127,14 +137,12 @@ def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def answer(bucket: int, rows: list[tuple[int, bytes, bytes]]) -> pa.RecordBatch:
         width = 8 if bucket % 2 == 0 else 5
         sizes = [len(k) // width for _, k, _ in rows]
-        keys = np.zeros((sum(sizes), 8), np.uint8)
-        keys[:, :width] = np.frombuffer(b"".join(k for _, k, _ in rows), np.uint8).reshape(-1, width)
-        _, place = np.unique(keys.view(np.uint64).ravel(), return_inverse=True)
-        sums = np.bincount(place, weights=np.frombuffer(b"".join(c for _, _, c in rows), np.uint32))
+        _, place = np.unique(np.concatenate([_unpacked(k, width, np.uint64) for _, k, _ in rows]), return_inverse=True)
+        sums = np.bincount(place, weights=np.concatenate([_unpacked(c, 4, np.uint32) for _, _, c in rows]))
         totals, cuts = sums[place].astype(np.uint32), np.cumsum([0, *sizes])
         return pa.RecordBatch.from_arrays(
             [pa.array([b for b, _, _ in rows] + [None], pa.int64()), pa.array([bucket] * (len(rows) + 1), pa.int64()),
-             pa.array([totals[a:z].tobytes() for a, z in zip(cuts, cuts[1:])] + [np.uint64((sums > 0).sum()).tobytes()], pa.binary())], ["block", "bucket", "totals"])
+             pa.array([_packed(totals[a:z], 4) for a, z in zip(cuts, cuts[1:])] + [np.uint64((sums > 0).sum()).tobytes()], pa.binary())], ["block", "bucket", "totals"])
 
     now, rows = None, []
     for batch in batches:
@@ -151,7 +159,7 @@ def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _totals(batch: pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray]:
     """Corpus counts of a block's words and pairs, in its order."""
     found = sorted((x["bucket"] % 2, x["bucket"], x["totals"]) for x in batch.column("answers")[row].as_py())
-    return tuple(np.frombuffer(b"".join(t for k, _, t in found if k == kind), np.uint32).astype(np.int64) for kind in (0, 1))
+    return tuple(np.concatenate([_unpacked(t, 4, np.uint32) for k, _, t in found if k == kind]).astype(np.int64) for kind in (0, 1))
 
 
 def _own(doc: np.ndarray, codes: np.ndarray) -> np.ndarray:
