@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,17 @@ SPACES = "\\x20\\x09-\\x0D"
 NO_ID = -(2**63)
 
 
+def let_workers_import(spark: SparkSession) -> None:
+    """Python workers find this package where the driver has it, whatever folder they start in.
+
+    On a cluster without a common installation, pass the package with ``--py-files`` as usual.
+    """
+    root, known = str(Path(__file__).resolve().parents[2]), spark.sparkContext.environment
+    paths = [p for p in known.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        known["PYTHONPATH"] = os.pathsep.join([*paths, root])
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
@@ -36,6 +50,7 @@ def keyed(docs: DataFrame) -> DataFrame:
     Rows that repeat both are one document and get the same result. Both
     hashes together identify a text.
     """
+    let_workers_import(docs.sparkSession)
     text = text_or_empty()
     return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"),
                        F.xxhash64(text).alias("th"), F.xxhash64(F.lit(1), text).alias("th2"), text.alias("text"))

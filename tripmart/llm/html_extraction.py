@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.corpus import saved
+from tripmart.llm.corpus import let_workers_import, saved
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never running text of the article.
@@ -138,6 +138,7 @@ def extract_text(pages: DataFrame, least_pages: int = 8, importance: float = 0.3
     of their own. Equal pages count once for their host and are all returned.
     Other columns are ignored.
     """
+    let_workers_import(pages.sparkSession)
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     rows = pages.select(F.col("page_id").cast("long"), "url", host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))
     parsed = saved(rows.mapInArrow(_blocks, "page_id long, url string, host string, blocks array<struct<branch: string, text: string>>"), "page-blocks")
