@@ -37,9 +37,10 @@ def test_shards_are_even_and_slots_gapless(spark):
     assert sorted(bytes_of) == list(range(24)) and max(abs(b - mean) for b in bytes_of.values()) < 0.06 * mean
 
 
-def test_copies_stay_together_when_they_are_few(spark):
+@pytest.mark.parametrize("dimensions", [("lang", "missing"), ("source", "lang")])
+def test_copies_stay_together_when_they_are_few(spark, dimensions):
     rows = [(i, f"text {i // 3} " + "y" * 50, "en", f"s{i % 5}", None, 0) for i in range(6000)]
-    got = shard_documents(spark.createDataFrame(rows, SCHEMA), shards=4, dimensions=("lang", "missing")).select("text", "shard").distinct().count()
+    got = shard_documents(spark.createDataFrame(rows, SCHEMA), shards=4, dimensions=dimensions).select("text", "shard").distinct().count()
     assert got == 2000
 
 

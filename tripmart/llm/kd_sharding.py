@@ -3,12 +3,13 @@
 A k-d tree splits the corpus at weighted medians: each node is cut along the
 metadata column in which its documents spread widest, so that both sides hold their
 part of the bytes. Equal values stay side by side; among equal values the order
-is that of the text's hash, so copies of a text stay together unless they alone
-outweigh the tolerance.
+is that of the text's hash. Copies of a text share one place, whatever metadata each
+has, so they stay together unless they alone outweigh a share of a shard.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +20,8 @@ from tripmart.llm.corpus import saved, text_or_empty
 #: Bits of a point's place along a dimension: the value, the text, the document.
 VALUE_BITS, TEXT_BITS, ROW_BITS = 20, 28, 15
 PLACE_BITS = VALUE_BITS + TEXT_BITS + ROW_BITS
+#: Copies of a text are split between shards only if they outweigh this many tolerances.
+WHOLE_TEXT = 50
 #: Bits of the place that one pass over the points settles; it sends at most 2**STEP_BITS sums a node to the driver.
 STEP_BITS = 12
 
@@ -44,11 +47,23 @@ class Node:
         return [self] if self.sides is None else [n for s in self.sides for n in s.ends()]
 
 
-def _places(dimensions: list[str]) -> list[Column]:
+def _with_values(rows: DataFrame, dimensions: list[str]) -> DataFrame:
+    """``rows`` with value0, value1, ...: hashed metadata, the same for all copies of a text (column th)."""
+    names = [f"value{k}" for k in range(len(dimensions))]
+    rows = rows.select("*", *(F.shiftrightunsigned(F.xxhash64(F.col(c).cast("string")), 64 - VALUE_BITS).alias(v) for c, v in zip(dimensions, names)))
+    if not names:
+        return rows
+    texts = rows.groupBy("th").agg(*(F.min(v).alias(f"least_{v}") for v in names), *(F.max(v).alias(f"most_{v}") for v in names))
+    differ = F.array_contains(F.array(*(F.col(f"least_{v}") < F.col(f"most_{v}") for v in names)), True)
+    # Only texts whose copies disagree; read from a table, so Spark broadcasts them only if they are small.
+    mixed = saved(texts.where(differ).select("th", *(f"least_{v}" for v in names)), "copies-of-many-kinds")
+    return rows.join(mixed, "th", "left").withColumns({v: F.coalesce(f"least_{v}", v) for v in names}).drop(*(f"least_{v}" for v in names))
+
+
+def _places(dimensions: int) -> list[Column]:
     """Where a document lies along each metadata column, and last along the text's hash alone."""
     tail = F.shiftleft(F.shiftrightunsigned(F.col("th"), 64 - TEXT_BITS), ROW_BITS).bitwiseOR(F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - ROW_BITS))
-    value = lambda c: F.shiftrightunsigned(F.xxhash64(F.col(c).cast("string")), 64 - VALUE_BITS)
-    return [*(F.shiftleft(value(c), TEXT_BITS + ROW_BITS).bitwiseOR(tail).alias(f"at{k}") for k, c in enumerate(dimensions)), tail.alias(f"at{len(dimensions)}")]
+    return [*(F.shiftleft(f"value{k}", TEXT_BITS + ROW_BITS).bitwiseOR(tail).alias(f"at{k}") for k in range(dimensions)), tail.alias(f"at{dimensions}")]
 
 
 def _cuts(points: DataFrame, tree: Node, nodes: dict[int, Node], share: dict[int, float], slack: float) -> None:
@@ -75,7 +90,7 @@ def _cuts(points: DataFrame, tree: Node, nodes: dict[int, Node], share: dict[int
                 so_far += size
             before[k], low[k] = so_far, at << shift
             whole_texts = shift <= ROW_BITS
-            if size <= slack or shift == 0 or whole_texts and size <= 10 * slack:
+            if size <= slack or shift == 0 or whole_texts and size <= WHOLE_TEXT * slack:
                 nearer_after = so_far + size - want < want - so_far
                 left.pop(k).cut = min((at + nearer_after) << shift, 2**63 - 1)
 
@@ -107,14 +122,15 @@ def shard_documents(docs: DataFrame, shards: int = 24, target_bytes: int | None
     documents from 0 without gaps, in blocks of documents with like hashes.
 
     A missing text has no bytes and checksum 0. Missing metadata is a value like
-    any other, and metadata columns that ``docs`` lacks are passed over. Repeated
-    rows stay together and get slots of their own. Columns named like a new one are replaced.
+    any other, and metadata columns that ``docs`` lacks are passed over. Copies of a text
+    stay together unless they outweigh a twentieth of a shard. Repeated rows get slots of
+    their own. Columns named like a new one are replaced.
     """
-    names = [c for c in docs.columns if c.lower() not in ("size", "text_crc32", "shard", "slot", "th", "block") and not (c.lower().startswith("at") and c[2:].isdigit())]
+    names = [c for c in docs.columns if c.lower() not in ("size", "text_crc32", "shard", "slot", "th", "block", "place", "begin") and not re.fullmatch("(at|value|least_value)[0-9]+", c.lower())]
     used = [c for c in dimensions if c in names]
     text = text_or_empty()
     rows = docs.select(*names, (F.octet_length(text) + F.lit(8)).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("th"))
-    rows = rows.select("*", *_places(used))
+    rows = _with_values(rows, used).select("*", *_places(len(used)))
     points = saved(rows.select("size", *(f"at{k}" for k in range(len(used) + 1))), "points")
     count, total = points.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     if target_bytes:
