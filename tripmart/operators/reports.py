@@ -1,7 +1,7 @@
 """The business reports.
 
 Reports read the marts (or their serving copies), never the trips, except
-the trip-weighted variants, which read enriched trips. Output columns are in
+the trip-weighted variants, which read the trip cube with zone names. Output columns are in
 the order listed in each docstring.
 """
 
@@ -123,13 +123,13 @@ def weekday_revenue_weighted(daily_borough: DataFrame) -> DataFrame:
     return g.orderBy(F.col("total_revenue").desc_nulls_last(), F.col("day_of_week").asc())
 
 
-def borough_demand_weighted(enriched: DataFrame) -> DataFrame:
+def borough_demand_weighted(zoned_cube: DataFrame) -> DataFrame:
     """pickup_borough, total_demand, avg_duration_mins (trip-weighted), total_revenue."""
-    g = enriched.groupBy("pickup_borough").agg(
-        F.count(F.lit(1)).alias("total_demand"),
-        F.sum("trip_duration_minutes").alias("_dur"),
-        F.count("trip_duration_minutes").alias("_dur_n"),
-        F.sum("total_amount").cast(D22).alias("total_revenue"),
+    g = zoned_cube.groupBy("pickup_borough").agg(
+        F.sum("trips").alias("total_demand"),
+        F.sum("duration_sum").alias("_dur"),
+        F.sum("duration_n").alias("_dur_n"),
+        F.sum("amount_sum").cast(D22).alias("total_revenue"),
     )
     return g.select(
         "pickup_borough",
@@ -139,15 +139,15 @@ def borough_demand_weighted(enriched: DataFrame) -> DataFrame:
     ).orderBy(F.col("total_demand").desc(), F.col("pickup_borough").asc_nulls_last())
 
 
-def airport_revenue_weighted(enriched: DataFrame) -> DataFrame:
+def airport_revenue_weighted(zoned_cube: DataFrame) -> DataFrame:
     """is_airport_trip, total_trips, total_revenue, revenue_pct, avg_fare, avg_distance_miles (trip-weighted)."""
-    g = enriched.groupBy("is_airport_trip").agg(
-        F.count(F.lit(1)).alias("total_trips"),
-        F.sum("total_amount").cast(D22).alias("total_revenue"),
-        F.sum("total_amount").alias("_amt"),
-        F.count("total_amount").alias("_amt_n"),
-        F.sum("trip_miles").alias("_mi"),
-        F.count("trip_miles").alias("_mi_n"),
+    g = zoned_cube.groupBy("is_airport_trip").agg(
+        F.sum("trips").alias("total_trips"),
+        F.sum("amount_sum").cast(D22).alias("total_revenue"),
+        F.sum("amount_sum").alias("_amt"),
+        F.sum("amount_n").alias("_amt_n"),
+        F.sum("miles_sum").alias("_mi"),
+        F.sum("miles_n").alias("_mi_n"),
     )
     g = share_of_total(g, "total_revenue", "revenue_pct")
     return g.select(

@@ -25,13 +25,20 @@ from tripmart.operators.normalize import normalized_columns
 from tripmart.schemas import BRONZE_TRIPS, MART_PARTITIONS, SILVER_TRIPS
 from tripmart.session import new_run_folder, save_point
 from tripmart.sources import landing, serving
-from tripmart.sources.tables import export_parquet, read_partition
+from tripmart.sources.tables import export_parquet, read_partition, require_new_folder
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> Inputs:
     return Inputs.from_folder(spark, data_dir)
 
 
+def _keep_figures(spark: SparkSession, table_path: str, figures: dict) -> None:
+    """Write the figures of a build to ``figures`` beside the table, one row each."""
+    rows = [(name, None if value is None else float(value)) for name, value in figures.items()]
+    path = os.path.join(os.path.dirname(table_path), "figures")
+    spark.createDataFrame(rows, "figure string, value double").coalesce(1).write.parquet(path)
+
+
 # ------------------------------------------------------------ raw and bronze
 
 
@@ -50,7 +57,7 @@ def build_bronze_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the bronze trip table (full replace) and return it read back."""
     inputs = _inputs(spark, data_dir)
     path = os.path.join(new_run_folder(spark, "bronze"), "bronze_trips")
-    layers.write_bronze_trips(inputs, path)
+    _keep_figures(spark, path, layers.write_bronze_trips(inputs, path))
     return layers.read_bronze(spark, path)
 
 
@@ -58,7 +65,7 @@ def build_bronze_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the raw zone reference unchanged as bronze and return it read back."""
     inputs = _inputs(spark, data_dir)
     path = os.path.join(new_run_folder(spark, "bronze"), "bronze_zones")
-    layers.write_bronze_zones(inputs, path)
+    _keep_figures(spark, path, layers.write_bronze_zones(inputs, path))
     return spark.read.parquet(path).select(*inputs.zones.columns)
 
 
@@ -101,7 +108,7 @@ def build_silver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and write silver (full replace, by pickup month); return it read back."""
     inputs = _inputs(spark, data_dir)
     path = os.path.join(new_run_folder(spark, "silver"), "silver_trips")
-    layers.write_silver_trips(inputs, path)
+    _keep_figures(spark, path, layers.write_silver_trips(inputs, path))
     return layers.read_silver(spark, path)
 
 
@@ -146,7 +153,7 @@ def build_silver_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and write the silver zone table; return it read back."""
     inputs = _inputs(spark, data_dir)
     path = os.path.join(new_run_folder(spark, "silver"), "silver_zones")
-    layers.write_silver_zones(inputs, path)
+    _keep_figures(spark, path, layers.write_silver_zones(inputs, path))
     return layers.read_silver_zones(spark, path)
 
 
@@ -245,11 +252,10 @@ def build_gold_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_marts_with_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mart's trips and revenue against silver's; extra trips expose repeated zone ids."""
     inputs = _inputs(spark, data_dir)
-    cube = save_point(trip_cube(layers.silver_trips(inputs)))
-    built = build_marts(None, layers.zone_dimension(inputs), cube=cube)
-    # Silver's totals are two numbers, read once from the saved cube.
-    silver = cube.agg(F.coalesce(F.sum("trips"), F.lit(0)).cast("long").alias("trips"),
-                      F.sum("amount_sum").cast("decimal(38,2)").alias("revenue")).first()
+    trips = layers.silver_trips(inputs)
+    built = build_marts(None, layers.zone_dimension(inputs), cube=save_point(trip_cube(trips)))
+    # Silver's totals come from the trips themselves, so a fault of the cube shows up as a difference.
+    silver = trips.agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").cast("decimal(38,2)").alias("revenue")).first()
     parts = [mart_totals(built[name]).select(F.lit(name).alias("table_name"), "*") for name in MART_NAMES]
     totals = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return totals.select(
@@ -324,58 +330,61 @@ def compact_daily_zone(spark: SparkSession, data_dir: str, rows_per_file: int =
 # ------------------------------------------------------------------- reports
 
 
-def _mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _mart(spark: SparkSession, data_dir: str, name: str, tables: str | None) -> DataFrame:
+    """The mart that ``refresh_all_layers`` stored below ``tables``, or one built from the trips."""
+    if tables:
+        return layers.read_mart(spark, os.path.join(tables, "gold", name), name)
     return layers.marts(_inputs(spark, data_dir), names=[name])[name]
 
 
-def driver_earnings_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_earnings_top10(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """The ten day and pickup-borough groups where drivers earn most per trip."""
-    return reports.driver_earnings(_mart(spark, data_dir, "daily_borough"), 10)
+    return reports.driver_earnings(_mart(spark, data_dir, "daily_borough", tables), 10)
 
 
-def monthly_market_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_market_growth(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """Trips and revenue per month with month-over-month growth in trips."""
-    return reports.market_growth(_mart(spark, data_dir, "daily_borough"))
+    return reports.market_growth(_mart(spark, data_dir, "daily_borough", tables))
 
 
-def borough_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def borough_demand(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """Pickup boroughs by trip demand, with mean daily duration and revenue."""
-    return reports.borough_demand(_mart(spark, data_dir, "daily_borough"))
+    return reports.borough_demand(_mart(spark, data_dir, "daily_borough", tables))
 
 
-def airport_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_revenue_share(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """Trips, revenue, revenue share and mean daily fare and distance, airport against other trips."""
-    return reports.airport_revenue(_mart(spark, data_dir, "daily_zone"))
+    return reports.airport_revenue(_mart(spark, data_dir, "daily_zone", tables))
 
 
-def shared_ride_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_ride_match_rate(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """Shared rides requested and matched per month, with the match rate."""
-    return reports.shared_ride_match_rate(_mart(spark, data_dir, "daily_service"))
+    return reports.shared_ride_match_rate(_mart(spark, data_dir, "daily_service", tables))
 
 
-def weekday_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekday_revenue_share(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """Days of the week by revenue, with trips, mean daily fare and revenue share."""
-    return reports.weekday_revenue(_mart(spark, data_dir, "daily_borough"))
+    return reports.weekday_revenue(_mart(spark, data_dir, "daily_borough", tables))
 
 
-def wav_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def wav_match_rate(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """Wheelchair-accessible vehicle requests and matches per month, with the match rate."""
-    return reports.wav_match_rate(_mart(spark, data_dir, "daily_service"))
+    return reports.wav_match_rate(_mart(spark, data_dir, "daily_service", tables))
 
 
 def borough_demand_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickup boroughs by demand with the trip-weighted mean duration."""
-    return reports.borough_demand_weighted(layers.enriched_trips(_inputs(spark, data_dir)))
+    return reports.borough_demand_weighted(layers.zoned_cube(_inputs(spark, data_dir)))
 
 
 def airport_revenue_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airport against other trips with trip-weighted mean fare and distance."""
-    return reports.airport_revenue_weighted(layers.enriched_trips(_inputs(spark, data_dir)))
+    return reports.airport_revenue_weighted(layers.zoned_cube(_inputs(spark, data_dir)))
 
 
-def weekday_revenue_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekday_revenue_weighted(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """Days of the week by revenue with revenue per trip as the average fare."""
-    return reports.weekday_revenue_weighted(_mart(spark, data_dir, "daily_borough"))
+    return reports.weekday_revenue_weighted(_mart(spark, data_dir, "daily_borough", tables))
 
 
 def hourly_pickup_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -388,23 +397,15 @@ def base_dispatch_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.base_dispatch_volume(layers.silver_trips(_inputs(spark, data_dir)))
 
 
-def top_routes_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_routes_by_month(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """The ten busiest pickup-dropoff zone pairs of each month, with trips and revenue."""
-    return reports.top_routes_by_month(_mart(spark, data_dir, "daily_zone"), 10)
+    return reports.top_routes_by_month(_mart(spark, data_dir, "daily_zone", tables), 10)
 
 
 def run_insight_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """All seven reports over the serving copies of freshly built marts."""
-    exports = _export(spark, data_dir)
-    stage = os.path.dirname(next(iter(exports.values())))
-    loaded = {}
-    for name in MART_NAMES:
-        export = exports[name]
-        table = serving.SERVING_TABLES[name]
-        back, _ = serving.load_serving(spark, spark.read.parquet(export), table,
-                                       os.path.join(stage, "serving", table.name), by_name=name != "daily_borough")
-        loaded[name] = back
-    return reports.run_insight_reports(loaded)
+    exports, root = _export(spark, data_dir), new_run_folder(spark, "serving")
+    return reports.run_insight_reports({name: _load(spark, exports[name], name, root) for name in MART_NAMES})
 
 
 # ------------------------------------------------------------ export, serving
@@ -440,32 +441,44 @@ def list_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _load(spark: SparkSession, data_dir: str, name: str, by_name: bool) -> tuple[DataFrame, DataFrame]:
-    exports = _export(spark, data_dir, [name])
+def _load(spark: SparkSession, export: str, name: str, root: str) -> DataFrame:
+    """Load one export into its serving table below ``root``: the borough mart by position, the others by name.
+
+    Refused rows are kept below ``root/rejected``, with the columns that caused each refusal.
+    """
     table = serving.SERVING_TABLES[name]
-    dest = os.path.join(new_run_folder(spark, "serving"), table.name)
-    return serving.load_serving(spark, serving.read_staged(spark, exports[name]), table, dest, by_name=by_name)
+    loaded, rejected = serving.load_serving(spark, serving.read_staged(spark, export), table,
+                                            os.path.join(root, table.name), by_name=name != "daily_borough")
+    rejected.write.parquet(os.path.join(root, "rejected", table.name))
+    return loaded
+
+
+def _export_and_load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return _load(spark, _export(spark, data_dir, [name])[name], name, new_run_folder(spark, "serving"))
 
 
 def load_serving_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recreate DAILY_BOROUGH and load the exported borough mart by position."""
-    return _load(spark, data_dir, "daily_borough", by_name=False)[0]
+    return _export_and_load(spark, data_dir, "daily_borough")
 
 
 def load_serving_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recreate DAILY_ZONE and load the exported zone mart by name ignoring case."""
-    return _load(spark, data_dir, "daily_zone", by_name=True)[0]
+    return _export_and_load(spark, data_dir, "daily_zone")
 
 
 def load_serving_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recreate DAILY_SERVICE and load the exported service mart by name ignoring case."""
-    return _load(spark, data_dir, "daily_service", by_name=True)[0]
+    return _export_and_load(spark, data_dir, "daily_service")
 
 
 def _staged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     staged = spark.read.parquet(os.path.join(data_dir, "staged_zone_summary.parquet"))
-    dest = os.path.join(new_run_folder(spark, "serving"), "DAILY_ZONE")
-    return serving.load_serving(spark, staged, serving.SERVING_ZONE, dest, by_name=True)
+    root = new_run_folder(spark, "serving")
+    loaded, rejected = serving.load_serving(spark, staged, serving.SERVING_ZONE, os.path.join(root, "DAILY_ZONE"), by_name=True)
+    kept = os.path.join(root, "rejected", "DAILY_ZONE")
+    rejected.write.parquet(kept)
+    return loaded, spark.read.schema(rejected.schema).parquet(kept)
 
 
 def load_staged_zone_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -483,16 +496,7 @@ def publish_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     exports = _export(spark, data_dir)
     serving.list_staged_files(spark, os.path.dirname(next(iter(exports.values())))).count()
     root = new_run_folder(spark, "serving")
-    loaded = {}
-    for name in MART_NAMES:
-        table = serving.SERVING_TABLES[name]
-        path = os.path.join(root, table.name)
-        back, rejected = serving.load_serving(spark, serving.read_staged(spark, exports[name]), table, path,
-                                              by_name=name != "daily_borough")
-        # Refused rows are kept next to the table, with the columns that caused each refusal.
-        rejected.write.mode("overwrite").parquet(os.path.join(root, "rejected", table.name))
-        loaded[table.name] = back
-    return table_row_counts(loaded)
+    return table_row_counts({serving.SERVING_TABLES[name].name: _load(spark, exports[name], name, root) for name in MART_NAMES})
 
 
 def serving_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -500,9 +504,15 @@ def serving_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_serving_tables(spark, data_dir)
 
 
-def refresh_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild bronze, silver, gold and the export in order; rows per written table."""
+def refresh_all_layers(spark: SparkSession, data_dir: str, tables: str | None = None, zone_file: str | None = None) -> DataFrame:
+    """Rebuild bronze, silver, gold and the export in order; rows per written table.
+
+    The tables go below ``tables``, a folder without files, where report jobs find
+    them; without it a new folder of the shared checkpoint folder is taken.
+    """
     from tripmart.plans.refresh import refresh_all
 
-    inputs = _inputs(spark, data_dir)
-    return refresh_all(inputs, new_run_folder(spark, "refresh"))
+    if tables:
+        require_new_folder(spark, tables)
+    inputs = Inputs.from_folder(spark, data_dir, zone_file)
+    return refresh_all(inputs, tables or new_run_folder(spark, "refresh"))

@@ -15,7 +15,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.operators.enrich import ZoneDimension, enrich_trips
+from tripmart.operators.enrich import ZoneDimension, enrich_trips, join_zone
 from tripmart.operators.landings import current_landings
 from tripmart.operators.marts import build_marts, trip_cube
 from tripmart.operators.normalize import clean_zones, normalize_trips
@@ -51,20 +51,17 @@ class Inputs:
     _zones: ZoneDimension | None = None
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> "Inputs":
+    def from_folder(cls, spark: SparkSession, folder: str, zone_file: str | None = None) -> "Inputs":
         """Read ``trip_records`` and ``zone_lookup`` from ``folder``.
 
-        The zone reference may be Parquet (``zone_lookup.parquet``) or the raw CSV
-        with a header (``zone_lookup.csv``), whose types are then inferred.
+        ``zone_file`` names another zone reference: Parquet, or a raw CSV with a
+        header, whose types are then inferred.
         """
         pin_utc(spark)
         landed = read_landing_table(spark, os.path.join(folder, "trip_records.parquet"))
-        csv = os.path.join(folder, "zone_lookup.csv")
-        if "://" not in folder and os.path.exists(csv):
-            zones = read_zone_csv(spark, csv).select(*RAW_ZONES.fieldNames())
-        else:
-            zones = spark.read.parquet(os.path.join(folder, "zone_lookup.parquet")).select(*RAW_ZONES.fieldNames())
-        return cls(spark, landed, zones, folder)
+        zone_file = zone_file or os.path.join(folder, "zone_lookup.parquet")
+        zones = read_zone_csv(spark, zone_file) if zone_file.endswith(".csv") else spark.read.parquet(zone_file)
+        return cls(spark, landed, zones.select(*RAW_ZONES.fieldNames()), folder)
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(os.path.join(self.folder, f"{name}.parquet"))
@@ -101,6 +98,12 @@ def enriched_trips(inputs: Inputs) -> DataFrame:
     return enrich_trips(silver_trips(inputs), zone_dimension(inputs))
 
 
+def zoned_cube(inputs: Inputs) -> DataFrame:
+    """The trip cube with zone names: the joins meet sums per day and zone pair, not single trips."""
+    dim = zone_dimension(inputs)
+    return join_zone(join_zone(trip_cube(silver_trips(inputs)), dim, "PULocationID", "pickup"), dim, "DOLocationID", "dropoff")
+
+
 def marts(inputs: Inputs, checkpoint_cube: bool = False, names: list[str] | None = None) -> dict[str, DataFrame]:
     """The three marts (lazy), all rolled up from one trip cube.
 

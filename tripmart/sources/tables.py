@@ -47,6 +47,17 @@ def replace_months(df: DataFrame, path: str, months: list[tuple[int, int]], part
         writer.parquet(f"{path.rstrip('/')}/year={year}/month={month}")
 
 
+def require_new_folder(spark: SparkSession, path: str) -> None:
+    """Fail if ``path`` holds any file, so that a run never replaces tables it did not write."""
+    try:
+        found = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+                 .select("path").head(1))
+    except AnalysisException:  # no such folder yet
+        return
+    if found:
+        raise FileExistsError(f"{path} holds files already; name a new folder")
+
+
 def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> None:
     writer = df.write.format(fmt).mode("append")
     if partition_by:
