@@ -9,7 +9,7 @@ import pytest
 import xxhash
 
 from tripmart.llm.components import connected_components
-from tripmart.llm.simhash_dedup import near_duplicates, near_pairs
+from tripmart.llm.simhash_dedup import near_duplicates, near_pairs, one_of_each_group
 
 
 def fingerprint(text: str | None, n: int = 3) -> int:
@@ -66,5 +66,17 @@ def test_components_of_a_chain_and_a_star(spark):
     assert got == {i: 1 for i in range(1, 61)} | {i: 100 for i in range(100, 140)} | {199: 199, 200: 199}
 
 
+def test_different_texts_without_or_with_the_same_id_all_stay(spark):
+    rng = random.Random(8)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) for _ in range(12)]
+    ids = [None] * 5 + [7] * 4 + [8, 9, 10]
+    rows = list(zip(ids, texts)) + [(None, texts[0]), (20, texts[1]), (21, texts[5]), (6, texts[9])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted(map(tuple, one_of_each_group(docs).collect()), key=str)
+    assert kept == sorted([*zip(ids[:9], texts[:9]), (6, texts[9]), (9, texts[10]), (10, texts[11])], key=str)
+    component = {(r["doc_id"], r["fingerprint"]): r["component_id"] for r in near_duplicates(docs).collect()}
+    assert component == {(i, f"{fingerprint(t):016x}"): {20: None, 21: 7, 8: 6}.get(i, i) for i, t in rows}
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -114,18 +114,16 @@ def _signed(x: int) -> int:
     return x - (1 << 64) if x >= 1 << 63 else x
 
 
-def _classes(docs: DataFrame, shingle: int, distance: int, cell_limit: int) -> DataFrame:
-    """(id, th, fp, component) for every row of ``docs``."""
+def _classes(docs: DataFrame, shingle: int, distance: int, cell_limit: int) -> tuple[DataFrame, DataFrame]:
+    """(id, th, fp) for every row of ``docs``, and (fp, first, class) for every fingerprint.
+
+    ``first`` is the least (id, th) that has the fingerprint. A class is named by the
+    least fingerprint in it, so texts that share a doc_id, or have none, are linked only if they are alike.
+    """
     rows = saved(keyed(docs).mapInArrow(_fingerprints(shingle), "id long, th long, fp long"), "fingerprints")
-    prints = rows.groupBy("fp").agg(F.min("id").alias("first"))
-    pairs = near_pairs(prints.select("fp"), distance, cell_limit)
-    # Links between fingerprints become links between the first documents that have them.
-    links = (pairs.join(prints.select(F.col("fp").alias("a"), F.col("first").alias("x")), "a")
-             .join(prints.select(F.col("fp").alias("b"), F.col("first").alias("y")), "b").select(F.col("x").alias("a"), F.col("y").alias("b")))
-    reached = connected_components(links)
-    classes = (prints.join(reached, prints["first"] == reached["node"], "left")
-               .select("fp", F.coalesce("component", "first").alias("component")))
-    return rows.join(classes, "fp")
+    prints = saved(rows.groupBy("fp").agg(F.min(F.struct("id", "th")).alias("first")), "distinct-fingerprints")
+    reached = connected_components(near_pairs(prints.select("fp"), distance, cell_limit)).withColumnRenamed("node", "fp")
+    return rows, saved(prints.join(reached, "fp", "left").select("fp", "first", F.coalesce("component", "fp").alias("class")), "classes")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2, cell_limit: int = 2_000) -> DataFrame:
@@ -139,17 +137,22 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2, cell_l
 
     Texts without words, missing ones included, have fingerprint 0 and are linked
     like any other. A missing doc_id stays missing and sorts before the others, so its
-    component has a missing id. Other columns are ignored.
+    component has a missing id. Different texts with the same doc_id, or without one,
+    are not linked by that. Other columns are ignored.
     """
-    return (_classes(docs, shingle, distance, cell_limit)
+    rows, classes = _classes(docs, shingle, distance, cell_limit)
+    least = saved(classes.groupBy("class").agg(F.min("first.id").alias("component")), "least-ids")
+    return (rows.join(classes.join(least, "class").select("fp", "component"), "fp")
             .select(original_id(), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), F.when(F.col("component") != NO_ID, F.col("component")).alias("component_id")))
 
 
 def one_of_each_group(docs: DataFrame, shingle: int = 3, distance: int = 2, cell_limit: int = 2_000) -> DataFrame:
     """The rows of ``docs`` without near-duplicates: of each class, the document with the smallest doc_id stays.
 
-    Of rows that repeat doc_id and text one stays.
+    A missing doc_id counts as the smallest. Of different texts with that doc_id the
+    one with the least hash stays, and of rows that repeat doc_id and text one.
     """
-    heads = _classes(docs, shingle, distance, cell_limit).where("id = component").groupBy("id").agg(F.min("th").alias("th"))
+    _, classes = _classes(docs, shingle, distance, cell_limit)
+    heads = classes.groupBy("class").agg(F.min("first").alias("first")).select("first.id", "first.th")
     kept = by_key(docs, saved(heads, "kept-documents"), "left_semi")
     return kept.dropDuplicates(["__id", "__th"]).select(*docs.columns)
