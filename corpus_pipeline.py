@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.llm.corpus import read_table
 from tripmart.llm.decontamination import clean_documents
-from tripmart.llm.jobs import trusted_ids
+from tripmart.llm.jobs import toxic_ids, trusted_ids
 from tripmart.llm.kd_sharding import shard_documents
 from tripmart.llm.poisson_mixing import mix_sources
 from tripmart.llm.quality_rules import good_documents
@@ -21,7 +21,7 @@ from tripmart.session import new_run_folder
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return good_documents(docs, trusted_ids(spark, sf_dir))
+    return good_documents(docs, trusted_ids(spark, sf_dir), toxic=toxic_ids(spark, sf_dir))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -38,5 +38,16 @@ def test_measures_and_verdict(spark):
     assert not kept & ({200 + i for i in range(10)} | {10})
 
 
+def test_few_toxic_words_in_a_long_text_are_enough(spark):
+    # Made-up words stand for insults.
+    text = lambda i: " ".join([GOOD, str(i)] + [f"w{i}x{k}" for k in range(150)])
+    rows = [(i, text(i)) for i in range(60)] + [(100 + i, f"{text(100 + i)} {'grolk' if i % 2 else 'snarp'} {GOOD[:30]}") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    trusted, toxic = (spark.createDataFrame([(i,) for i in ids], "doc_id long") for ids in (range(40), range(100, 130)))
+    kept = lambda **more: {r["doc_id"] for r in judge_documents(docs, trusted, buckets=1 << 12, **more).collect() if r["kept"]}
+    assert kept(toxic=toxic) == set(range(60))
+    assert kept(toxic=toxic.limit(0)) == kept() == {r[0] for r in rows}
+
+
 def test_empty_table(spark):
     assert judge_documents(spark.createDataFrame([], "doc_id long, text string"), spark.createDataFrame([], "doc_id long")).count() == 0

@@ -38,9 +38,14 @@ def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id")
 
 
+def toxic_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents labelled toxic."""
+    return read_table(spark, data_dir, "labels").where("toxic = 1").select("doc_id")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and verdict of the quality rules for each document."""
-    judged = judge_documents(read_table(spark, data_dir, "documents"), trusted_ids(spark, data_dir))
+    judged = judge_documents(read_table(spark, data_dir, "documents"), trusted_ids(spark, data_dir), toxic=toxic_ids(spark, data_dir))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")
 
 
