@@ -35,5 +35,13 @@ def test_template_text_of_a_site_is_removed(spark):
     assert (text[101], text[102], text[205]) == ("", "", "only this")
 
 
+@pytest.mark.parametrize("n", [2, 3, 7])
+def test_template_text_of_a_small_site_is_removed(spark, n):
+    page = '<div class="top">All rights belong to us</div><div class="body"><p>{0}</p></div>'
+    rows = [(i, "https://a.example/", page.format(f"Story {i}")) for i in range(n)] + [(n, "https://a.example/", page.format(""))]
+    got = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in got} == {i: f"Story {i}" for i in range(n)} | {n: ""}
+
+
 def test_empty_table(spark):
     assert extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0

@@ -35,6 +35,8 @@ LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre td th tr tbody t
 #: These end an open paragraph, whose end tag may be left out.
 CLOSE_P = frozenset("address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
 _white = re.compile(r"\s+")
+#: Pages of middling importance that are added to those of a branch, so that a few pages say less than many.
+PRIOR_PAGES, PRIOR_IMPORTANCE = 1.0, 0.5
 
 
 class Blocks(HTMLParser):
@@ -111,28 +113,30 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["page_id", "url", "host", "blocks"])
 
 
-def unimportant_branches(parsed: DataFrame, least_pages: int, importance: float) -> DataFrame:
+def unimportant_branches(parsed: DataFrame, importance: float) -> DataFrame:
     """(host, branches): those whose text hardly differs between the pages of a host.
 
     A branch's importance is the entropy of its texts over the different pages
     that have it, as a share of the most it could be: 0 if all agree, 1 if no two do.
+    The fewer these pages are, the closer the estimate stays to ``PRIOR_IMPORTANCE``. One page alone tells nothing.
     """
     pages = parsed.select("host", F.xxhash64("blocks").alias("page"), "blocks").dropDuplicates(["host", "page"])
     branches = pages.select("host", "page", F.explode("blocks").alias("b")).groupBy("host", "page", "b.branch").agg(F.bit_xor(F.xxhash64("b.text")).alias("text"))
     texts = branches.groupBy("host", "branch", "text").agg(F.count("*").alias("n"))
     sums = texts.groupBy("host", "branch").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("s"))
     entropy = (F.log("pages") - F.col("s") / F.col("pages")) / F.log("pages")
-    low = sums.where((F.col("pages") >= F.lit(max(2, least_pages))) & (entropy < importance))
+    smoothed = (F.col("pages") * entropy + PRIOR_PAGES * PRIOR_IMPORTANCE) / (F.col("pages") + PRIOR_PAGES)
+    low = sums.where("pages > 1").where(smoothed < importance)
     return saved(low.groupBy("host").agg(F.collect_list("branch").alias("branches")), "template-branches")
 
 
-def extract_text(pages: DataFrame, least_pages: int = 8, importance: float = 0.3) -> DataFrame:
+def extract_text(pages: DataFrame, importance: float = 0.3) -> DataFrame:
     """(page_id, url, text) for every row of ``pages`` (page_id, url, html).
 
     White space within a block of text becomes one space, and blocks are joined by one space in page order.
-    Branches with less than ``importance`` are removed, unless nothing would be
-    left of the page. A branch found on fewer than ``least_pages`` different
-    pages of its host tells too little; there only the names of elements count.
+    Branches with less than ``importance`` are removed; a page that has nothing else
+    has empty text. A branch found on only one of the different pages of its host
+    cannot be compared; there only the names of elements count.
 
     A missing or empty page has empty text. Pages without an address form a host
     of their own. Equal pages count once for their host and are all returned.
@@ -143,7 +147,6 @@ def extract_text(pages: DataFrame, least_pages: int = 8, importance: float = 0.3
     rows = pages.select(F.col("page_id").cast("long"), "url", host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))
     parsed = saved(rows.mapInArrow(_blocks, "page_id long, url string, host string, blocks array<struct<branch: string, text: string>>"), "page-blocks")
     # The branches are read from a table, so Spark knows their size and broadcasts them only if they are small.
-    joined = parsed.join(unimportant_branches(parsed, least_pages, importance), "host", "left")
+    joined = parsed.join(unimportant_branches(parsed, importance), "host", "left")
     kept = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("branches", b["branch"]), F.lit(False)))
-    chosen = F.when(F.size(kept) > 0, kept).otherwise(F.col("blocks"))
-    return joined.select("page_id", "url", F.array_join(F.transform(chosen, lambda b: b["text"]), " ").alias("text"))
+    return joined.select("page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), " ").alias("text"))
