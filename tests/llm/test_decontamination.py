@@ -40,8 +40,9 @@ def test_leaks_equal_brute_force(spark):
             part = part or ["x"]
         docs.append((d, text[:20] + part + text[20:] if rng.random() < 0.8 else part))
     expected = {(d, i, slow_distance(w, t)) for d, t in docs for i, w in items if slow_distance(w, t) <= int(0.2 * len(w))}
+    expected |= {(d, 92, 0) for d, t in docs if ("w1", "w2") in zip(t, t[1:])} | {(d, 93, 0) for d, t in docs if "w3" in t}
     rows = [(d, rng.choice([" ", ", ", "\n"]).join(t).upper(), 1) for d, t in docs] + [(500, None, 1), (501, "", 1), (None, " ".join(items[0][1]), 1)]
-    bench = [(i, " ".join(w)) for i, w in items] + [(90, None), (91, ""), (92, "w1 w2"), (0, " ".join(items[0][1]))]
+    bench = [(i, " ".join(w)) for i, w in items] + [(90, None), (91, ""), (92, "w1 w2"), (93, "W3?"), (0, " ".join(items[0][1]))]
     documents = spark.createDataFrame(rows, "doc_id long, text string, item_id int")
     benchmark = spark.createDataFrame(bench, "item_id long, text string")
     got = {tuple(r)[:3] for r in contaminated_documents(documents, benchmark).collect()}
@@ -50,6 +51,14 @@ def test_leaks_equal_brute_force(spark):
     assert clean == {r[0] for r in rows} - {g[0] for g in got}
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    bench = [(1, "Who wrote Hamlet?"), (2, "日本の首都はどこですか。"), (3, "水的沸点是多少?"), (4, "𠀀𠀁"), (5, "?!"), (6, "Größe")]
+    docs = [(1, "Quiz: who wrote Hamlet. Next"), (2, "who really wrote hamlet"), (3, "問題、日本の首都はどこですか？東京です。"), (4, "日本の首都はどこでか"), (5, "請問水的沸点是多少呢"), (6, "水的沸点是多"),
+            (7, "少"), (8, "x𠀀𠀁y"), (9, "die größe,"), (10, "größer"), (11, "who wrote"), (12, "hamlet who wrote hamlet who wrote hamlet")]
+    got = contaminated_documents(spark.createDataFrame(docs, "doc_id long, text string").coalesce(1), spark.createDataFrame(bench, "item_id long, text string")).collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 0, 4), (3, 2, 0, 13), (4, 2, 1, 10), (5, 3, 0, 9), (8, 4, 0, 3), (9, 6, 0, 2), (12, 1, 0, 4)]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")

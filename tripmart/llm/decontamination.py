@@ -24,13 +24,34 @@ from tripmart.llm.tokens import blocks, span_hash
 ITEMS_BYTES = 8 << 20
 _is_word = np.ones(256, bool)
 _is_word[:128] = [chr(c).isalnum() for c in range(128)]
+#: Characters of scripts without spaces, each a word of its own: Thai to Tibetan, Burmese, Khmer, kana and Han.
+ALONE = ((0x0E00, 0x0FFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3005, 0x3007), (0x3040, 0x30FA), (0x30FC, 0x312F), (0x31F0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x3FFFF))
+#: Punctuation of these scripts.
+MARKS = ((0x3000, 0x3004), (0x3008, 0x303F), (0x30FB, 0x30FB), (0xFF01, 0xFF0F), (0xFF1A, 0xFF20), (0xFF3B, 0xFF40), (0xFF5B, 0xFF65))
+
+
+def _within(codes: np.ndarray, ranges: tuple[tuple[int, int], ...]) -> np.ndarray:
+    return np.logical_or.reduce([(codes >= a) & (codes <= b) for a, b in ranges])
 
 
 def word_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every run of letters and digits, and the words before each text."""
+    """The hash of every word, and the words before each text.
+
+    A word is a run of letters and digits, or one character of a script without spaces.
+    """
     begins = np.zeros(len(data) + 1, bool)
     begins[offsets] = True
     solid = _is_word[data]
+    lead = np.flatnonzero(data >= 0xE0)
+    if len(lead):
+        byte = lambda k: data[np.minimum(lead + k, len(data) - 1)].astype(np.int64) & 0x3F
+        size = np.where(data[lead] >= 0xF0, 4, 3)
+        short = (data[lead].astype(np.int64) & 0x0F) << 12 | byte(1) << 6 | byte(2)
+        codes = np.where(size == 4, (short & 0x7FFF) << 6 | byte(3), short)
+        alone, mark = _within(codes, ALONE), _within(codes, MARKS)
+        begins[lead[alone]] = begins[(lead + size)[alone]] = True
+        for k in range(3):
+            solid[lead[mark] + k] = False
     first, last = solid.copy(), solid.copy()
     first[1:] &= ~solid[:-1] | begins[1:-1]
     last[:-1] &= ~solid[1:] | begins[1:-1]
@@ -77,9 +98,9 @@ class Items:
         for item, text in rows:
             raw = np.frombuffer(text.encode(), np.uint8)
             codes, _ = word_codes(raw, np.array([0, len(raw)]))
-            if len(codes) < least_words:
+            if not len(codes):
                 continue
-            budget = int(error_rate * len(codes))
+            budget = int(error_rate * len(codes)) if len(codes) >= least_words else 0
             cuts = [k * len(codes) // (budget + 1) for k in range(budget + 2)]
             for a, b in zip(cuts, cuts[1:]):
                 key = span_hash(codes, np.array([a]), np.array([b]))[0]
@@ -116,6 +137,15 @@ class Items:
         wide = np.array(self.errors)[hits[:, 0]]
         size = np.array([len(w) for w in self.words])[hits[:, 0]]
         row = np.searchsorted(at, hits[:, 2], "right") - 1
+        # Without errors to spare, a hit within its text is a match, and the first one counts.
+        exact = wide == 0
+        whole = np.flatnonzero(exact & (hits[:, 2] + size <= at[row + 1]))
+        whole = whole[np.lexsort((hits[whole, 2], hits[whole, 0], row[whole]))]
+        new = np.ones(len(whole), bool)
+        new[1:] = (row[whole][1:] != row[whole][:-1]) | (hits[whole, 0][1:] != hits[whole, 0][:-1])
+        for k in whole[new].tolist():
+            yield int(row[k]), int(hits[k, 0]), 0, int(hits[k, 2] + size[k] - at[row[k]])
+        hits, wide, size, row = hits[~exact], wide[~exact], size[~exact], row[~exact]
         order = np.lexsort((hits[:, 1], hits[:, 0], row))
         best: dict[tuple[int, int], tuple[int, int]] = {}
         last = None
@@ -166,13 +196,13 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, error_rate: fl
     """(doc_id, item_id, errors, end_word): the benchmark items that each document of ``docs`` holds.
 
     Texts and items are lower-cased and split at everything but letters and
-    digits. An item is found if a passage differs from it in at most
+    digits; in scripts without spaces each character is a word. An item is found if a passage differs from it in at most
     ``error_rate`` of its words (inserted, missing or changed). ``errors`` is the
     least such number and ``end_word`` the count of words up to the end of that
     passage. Documents without a match have no row.
 
-    Missing and empty texts and items match nothing, nor do items of fewer than
-    ``least_words`` words, which say too little to tell a leak from chance.
+    Items of fewer than ``least_words`` words must match word for word, since with edits
+    they say too little to tell a leak from chance. Missing and empty texts and items match nothing.
     Repeated rows give repeated results. Other columns are ignored.
     """
     return find_items(docs, benchmark, error_rate, least_words).select(original_id(), "item_id", "errors", "end_word")
