@@ -49,6 +49,15 @@ def test_spans(spark):
         assert set(map(tuple, r["base"])) <= set(map(tuple, r["spans"]))
 
 
+def test_copies_do_not_keep_the_trees_from_learning(spark):
+    rng = random.Random(9)
+    texts = [f"card {card(rng)} is" for _ in range(200)] + [f'key = "ab{rng.randrange(10**7, 10**8)}cd"' for _ in range(100)]
+    wrong = "card 4111111111111112 is"
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts * 60)] + [(-1, wrong)], "doc_id long, text string")
+    got = find_personal_data(docs, training_limit=60).where("doc_id = -1").first()
+    assert got["base"] == [] and [tuple(s) for s in got["spans"]] == [("card", 5, 21)]
+
+
 def test_nothing_to_learn_from(spark):
     for rows in ([], [(1, "no data here")], [(1, "mail a@b.example")]):
         got = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()

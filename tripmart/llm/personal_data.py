@@ -81,17 +81,19 @@ def _added(loose: DataFrame, training_limit: int, precision: float, seed: int) -
 
     ``loose`` tells by ``label`` whether strict patterns confirm a candidate.
     """
-    sample = saved(loose.orderBy(F.xxhash64(F.lit(seed), "match", "before"), "row", "start").limit(training_limit), "candidate-sample")
     part = F.pmod(F.xxhash64("match", F.lit(seed)), F.lit(4)) == 0
-    if sample.groupBy(part).agg(F.countDistinct("label").alias("n")).where("n = 2").count() < 2:
+    # Copies count once here, or those of one document could fill the sample.
+    different = loose.where(~part).select("match", "before", "after", "label").distinct()
+    sample = saved(different.orderBy(F.xxhash64(F.lit(seed), "match", "before"), "match", "before", "after", "label").limit(training_limit), "candidate-sample")
+    if sample.select("label").distinct().count() < 2 or loose.where(part).select("label").distinct().count() < 2:
         return None
     inputs = [f"f{k}" for k in range(len(_features()))]
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
     described = lambda df: assembler.transform(df.withColumns(dict(zip(inputs, _features()))))
-    model = GBTClassifier(maxIter=10, maxDepth=3, stepSize=0.3, seed=seed).fit(described(sample.where(~part)).select("features", F.col("label").cast("double").alias("label")))
+    model = GBTClassifier(maxIter=10, maxDepth=3, stepSize=0.3, seed=seed).fit(described(sample).select("features", F.col("label").cast("double").alias("label")))
     chance = F.floor(100 * vector_to_array("probability")[1]).cast("int")
     judged = lambda df: model.transform(described(df)).withColumn("chance", chance)
-    held_out = judged(sample.where(part)).groupBy("chance").agg(F.count("*").alias("n"), F.sum("label").alias("good")).orderBy(F.desc("chance")).collect()
+    held_out = judged(loose.where(part)).groupBy("chance").agg(F.count("*").alias("n"), F.sum("label").alias("good")).orderBy(F.desc("chance")).collect()
     threshold, n, good = 101, 0, 0
     for r in held_out:
         n, good = n + r["n"], good + r["good"]
@@ -109,8 +111,8 @@ def find_personal_data(docs: DataFrame, training_limit: int = 20_000, precision:
     Both are lists of (kind, start, end), in code points with the end exclusive,
     ordered by start and then kind. ``base`` holds what strict patterns find and
     checks confirm, ``spans`` these and the spans that the trees add. The trees learn from
-    ``training_limit`` candidates with the least hashes; three in four train them, and the
-    rest set the threshold at which ``precision`` of the chosen ones are confirmed.
+    ``training_limit`` different candidates with the least hashes among three quarters of them. All
+    candidates of the last quarter set the threshold at which ``precision`` of the chosen ones are confirmed.
 
     A missing or empty text has no spans. Repeated rows get equal results. If no
     candidate is confirmed, or all are, nothing is added. Other columns are ignored.
