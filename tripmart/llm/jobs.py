@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.corpus import read_table
 from tripmart.llm.decontamination import contaminated_documents
+from tripmart.llm.fill_in_middle import fill_in_middle, restored
 from tripmart.llm.html_extraction import extract_text
 from tripmart.llm.kd_sharding import shard_documents
 from tripmart.llm.language_model import score_texts
@@ -19,6 +20,9 @@ from tripmart.llm.quality_rules import judge_documents
 from tripmart.llm.simhash_dedup import near_duplicates
 from tripmart.llm.substring_dedup import remove_repeated_words
 from tripmart.llm.suffix_dedup import remove_repeated_bytes
+from tripmart.llm.top_k_search import nearest
+from tripmart.llm.vectors import complete, on_grid
+from tripmart.llm.whitening import fit_whitening, identity_error, whitened
 
 
 def repeated_word_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +90,32 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, ("email", "ip", "card", "phone")), F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight leading whitened components of each embedding, a row for each, with measures of the fit.
+
+    ``deviation`` is the squared distance from the mean times n squared, an exact whole number; it is NULL where that exceeds a long.
+    """
+    vectors = read_table(spark, data_dir, "embeddings").where(complete("embedding")).select("vec_id", on_grid("embedding", 1024, 100_000).alias("x"))
+    fitted = fit_whitening(vectors, "x", 8)
+    n = F.lit(fitted.n).cast("long")
+    off = F.zip_with("x", F.lit(fitted.sums).cast("array<long>"), lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
+    deviation = F.aggregate(off, F.lit(0).cast("long"), lambda all, d: F.try_add(all, F.try_multiply(d, d)))
+    rows = vectors.select("vec_id", n.alias("n"), deviation.alias("deviation"), F.posexplode(whitened(vectors, "x", fitted)).alias("place", "whitened"))
+    explained = F.element_at(F.lit(fitted.explained).cast("array<double>"), F.col("place") + 1)
+    return rows.select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "whitened",
+                       explained.alias("explained"), F.lit(identity_error(vectors, "x", fitted)).alias("identity_error"))
+
+
+def infilling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's fill-in-the-middle text and of the text restored from it."""
+    made = fill_in_middle(read_table(spark, data_dir, "documents"))
+    return made.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings with the highest inner product for every fiftieth embedding, found among all."""
+    vectors = read_table(spark, data_dir, "embeddings").where(complete("embedding")).select("vec_id", on_grid("embedding", 256).alias("x"))
+    return nearest(vectors.where("vec_id % 50 = 0"), vectors, k=5)
