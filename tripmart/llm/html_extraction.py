@@ -26,61 +26,96 @@ DROPPED = frozenset("nav footer aside form script style noscript template head t
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Words in class, id or role that name a part of a page beside its article.
 BESIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu|breadcrumbs?|footer|copyright|sidebar|aside|widget|related|recommended|share|sharing|social|"
-    r"cookies?|consent|notice|gdpr|popup|modal|newsletter|subscribe|signup|login|search|comments?|replies|disqus|pagination|pager|toolbar|contentinfo|complementary)(?:$|[\s_-])", re.I)
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu|breadcrumbs?|footer|copyright|sidebar|aside|widget|related|recommended|share|sharing|social|"
+    r"cookies?|consent|notice|gdpr|popup|modal|newsletter|subscribe|signup|login|search|comments?|replies|disqus|pagination|pager|toolbar|contentinfo|complementary", re.I)
 #: The same for a page's header; inside the article such an element holds its title.
-HEADER = re.compile(r"(?:^|[\s_-])(?:header|masthead|topbar)(?:$|[\s_-])", re.I)
+HEADER = re.compile("header|masthead|topbar", re.I)
+#: Words that leave the meaning of such a name as it is, as in "comment-list" but not in "share-price" or "no-comments".
+COMPANIONS = frozenset("area articles bar block bottom box button buttons container content form global inner item items link links list main page posts primary secondary section site slot text top unit wrap wrapper".split())
+_name_parts = re.compile("[-_]+")
 #: Elements that hold one block of a branch rather than a branch of their own.
 LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre td th tr tbody thead table ul ol dl figure figcaption caption address hr".split())
 #: These end an open paragraph, whose end tag may be left out.
 CLOSE_P = frozenset("address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
 _white = re.compile(r"\s+")
-#: Pages of middling importance that are added to those of a branch, so that a few pages say less than many.
-PRIOR_PAGES, PRIOR_IMPORTANCE = 1.0, 0.5
+#: Pages of middling importance that are added to those of a branch, so that a few pages say less than many: one, and
+#: one more for this many words. A menu that two pages share is template; an article must be on far more of them.
+PRIOR_WORDS, PRIOR_IMPORTANCE = 10, 0.5
+
+
+def _names(value: str) -> tuple[bool, bool, bool]:
+    """Whether class, id or role ``value`` has a name that is wholly beside the article, one that holds such a word, and one of a header."""
+    names = [[part for part in _name_parts.split(name) if part] for name in value.split()]
+    beside = [[bool(BESIDE.fullmatch(part)) for part in parts] for parts in names]
+    whole = any(any(found) and all(f or p.lower() in COMPANIONS for f, p in zip(found, parts, strict=True)) for found, parts in zip(beside, names, strict=True))
+    return whole, any(map(any, beside)), any(HEADER.fullmatch(part) for parts in names for part in parts)
+
+
+class Element:
+    """An open element: ``dropped`` if none of its text counts, ``doubts`` for the enclosing elements whose names suggest that."""
+
+    def __init__(self, tag: str, style: str, dropped: bool, doubts: tuple[Element, ...]) -> None:
+        self.tag, self.style, self.dropped = tag, style, dropped
+        self.doubts = doubts
+        self.holds_article = False
 
 
 class Blocks(HTMLParser):
-    """Splits a page into blocks of text, each with the path of its enclosing elements."""
+    """Splits a page into blocks of text, each with the path of its enclosing elements.
+
+    A name such as "has-sidebar" may be that of a sidebar or of what surrounds the
+    whole page. Its element is kept if the page's first article turns up inside.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, str, bool]] = []
-        self.found: list[tuple[str, str]] = []
+        self.stack: list[Element] = []
+        self.found: list[tuple[str, str, tuple[Element, ...]]] = []
         self.parts: list[str] = []
+        self.article_found = False
+
+    def dropping(self) -> bool:
+        return bool(self.stack) and self.stack[-1].dropped
 
     def flush(self) -> None:
         text = _white.sub(" ", "".join(self.parts)).strip()
         self.parts = []
-        if text and not (self.stack and self.stack[-1][2]):
-            self.found.append(("/".join(name for tag, name, _ in self.stack if tag not in INLINE and tag not in LEAVES), text))
+        if text and not self.dropping():
+            branch = "/".join(x.style for x in self.stack if x.tag not in INLINE and x.tag not in LEAVES)
+            self.found.append((branch, text, self.stack[-1].doubts if self.stack else ()))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.parts.append(" ")
         elif tag not in INLINE:
             self.flush()
-        if tag in CLOSE_P and any(t == "p" for t, _, _ in self.stack):
+        if tag in CLOSE_P and any(x.tag == "p" for x in self.stack):
             self._close("p")
-        if tag == "li" and self.stack and self.stack[-1][0] == "li":
+        if tag == "li" and self.stack and self.stack[-1].tag == "li":
             self._close("li")
         if tag in VOID:
             return
         named = {k: v or "" for k, v in attrs if k in ("class", "id", "role")}
-        hidden = any(k == "hidden" for k, _ in attrs)
-        inside = any(t in ("article", "main") for t, _, _ in self.stack)
-        beside = tag in DROPPED or hidden or tag == "header" and not inside
-        if tag not in ("html", "body", "article", "main"):
-            beside = beside or any(BESIDE.search(v) or not inside and HEADER.search(v) for v in named.values())
-        beside = beside or bool(self.stack) and self.stack[-1][2]
-        style = re.sub(r"\d+", "#", ".".join([tag, *named.get("class", "").split()]))
-        if tag in INLINE and beside and not (self.stack and self.stack[-1][2]):
+        inside = any(x.tag in ("article", "main") for x in self.stack)
+        whole, partly, header = (any(x) for x in zip((False,) * 3, *(_names(v) for v in named.values() if v), strict=True))
+        dropped = self.dropping() or tag in DROPPED or any(k == "hidden" for k, _ in attrs) or tag == "header" and not inside
+        dropped = dropped or whole and tag not in ("html", "body", "main")
+        doubts = self.stack[-1].doubts if self.stack else ()
+        element = Element(tag, re.sub(r"\d+", "#", ".".join([tag, *named.get("class", "").split()])), dropped, doubts)
+        if (partly or header) and not dropped and not inside and tag not in ("html", "body", "article", "main"):
+            element.doubts = (*doubts, element)
+        if tag in ("article", "main") and not dropped and not self.article_found:
+            self.article_found = True
+            for x in doubts:
+                x.holds_article = True
+        if tag in INLINE and not self.dropping() and (dropped or element.doubts != doubts):
             self.flush()
-        self.stack.append((tag, style, beside))
+        self.stack.append(element)
 
     def _close(self, tag: str) -> None:
         for k in range(len(self.stack) - 1, -1, -1):
-            if self.stack[k][0] == tag:
-                if tag not in INLINE or self.stack[k][2]:
+            if self.stack[k].tag == tag:
+                if tag not in INLINE or self.stack[k].dropped or self.stack[k] in self.stack[k].doubts:
                     self.flush()
                 del self.stack[k:]
                 return
@@ -92,7 +127,7 @@ class Blocks(HTMLParser):
             self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        if not (self.stack and self.stack[-1][2]):
+        if not self.dropping():
             self.parts.append(data)
 
 
@@ -102,7 +137,7 @@ def page_blocks(html: str) -> list[tuple[str, str]]:
     parser.feed(html)
     parser.close()
     parser.flush()
-    return parser.found
+    return [(branch, text) for branch, text, doubts in parser.found if all(x.holds_article for x in doubts)]
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,14 +153,19 @@ def unimportant_branches(parsed: DataFrame, importance: float) -> DataFrame:
 
     A branch's importance is the entropy of its texts over the different pages
     that have it, as a share of the most it could be: 0 if all agree, 1 if no two do.
-    The fewer these pages are, the closer the estimate stays to ``PRIOR_IMPORTANCE``. One page alone tells nothing.
+    The fewer these pages are and the longer their texts, the closer the estimate
+    stays to ``PRIOR_IMPORTANCE``. One page alone tells nothing.
     """
-    pages = parsed.select("host", F.xxhash64("blocks").alias("page"), "blocks").dropDuplicates(["host", "page"])
-    branches = pages.select("host", "page", F.explode("blocks").alias("b")).groupBy("host", "page", "b.branch").agg(F.bit_xor(F.xxhash64("b.text")).alias("text"))
-    texts = branches.groupBy("host", "branch", "text").agg(F.count("*").alias("n"))
-    sums = texts.groupBy("host", "branch").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("s"))
+    # Hashes stand for the texts, so that no text is shuffled.
+    hashed = F.transform("blocks", lambda b: F.struct(b["branch"].alias("branch"), F.xxhash64(b["text"]).alias("text"), F.size(F.split(b["text"], " ")).alias("words")))
+    pages = parsed.select("host", hashed.alias("blocks")).withColumn("page", F.xxhash64("blocks")).dropDuplicates(["host", "page"])
+    branches = pages.select("host", "page", F.explode("blocks").alias("b")).groupBy("host", "page", "b.branch").agg(
+        F.xxhash64(F.sort_array(F.collect_list("b.text"))).alias("text"), F.sum("b.words").alias("words"))
+    texts = branches.groupBy("host", "branch", "text").agg(F.count("*").alias("n"), F.sum("words").alias("words"))
+    sums = texts.groupBy("host", "branch").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("s"), F.sum("words").alias("words"))
     entropy = (F.log("pages") - F.col("s") / F.col("pages")) / F.log("pages")
-    smoothed = (F.col("pages") * entropy + PRIOR_PAGES * PRIOR_IMPORTANCE) / (F.col("pages") + PRIOR_PAGES)
+    prior = 1 + F.col("words") / F.col("pages") / PRIOR_WORDS
+    smoothed = (F.col("pages") * entropy + prior * PRIOR_IMPORTANCE) / (F.col("pages") + prior)
     low = sums.where("pages > 1").where(smoothed < importance)
     return saved(low.groupBy("host").agg(F.collect_list("branch").alias("branches")), "template-branches")
 
