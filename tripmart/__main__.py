@@ -2,6 +2,7 @@
 
     python -m tripmart <job> <input folder> [--rows N] [--master local[*]]
     python -m tripmart refresh_all_layers <input folder> --tables <new folder> [--zones <file>]
+    python -m tripmart update_after_landings <input folder> --tables <that folder> --since "2026-01-01 00:00:00"
     python -m tripmart monthly_market_growth <input folder> --tables <that folder>
     spark-submit --py-files tripmart.zip -m tripmart <job> <input folder>
 
@@ -36,6 +37,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default=None)
     parser.add_argument("--tables", help="where refresh_all_layers writes its tables and reports read them")
     parser.add_argument("--zones", help="zone reference of refresh_all_layers, Parquet or CSV")
+    parser.add_argument("--since", help="update_after_landings brings in files that landed after this time")
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
     known = available_jobs()
@@ -45,7 +47,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in known or not args.data_dir:
         parser.error(f"unknown job {args.job!r} or missing input folder")
-    named = {name: value for name, value in (("tables", args.tables), ("zone_file", args.zones)) if value}
+    named = {name: value for name, value in (("tables", args.tables), ("zone_file", args.zones), ("since", args.since)) if value}
     if unknown := set(named) - set(inspect.signature(known[args.job]).parameters):
         parser.error(f"{args.job} does not take {', '.join(sorted(unknown))}")
     logging.basicConfig()

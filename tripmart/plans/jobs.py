@@ -10,6 +10,7 @@ folder and return what they wrote, read back.
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -516,3 +517,20 @@ def refresh_all_layers(spark: SparkSession, data_dir: str, tables: str | None =
         require_new_folder(spark, tables)
     inputs = Inputs.from_folder(spark, data_dir, zone_file)
     return refresh_all(inputs, tables or new_run_folder(spark, "refresh"))
+
+
+def update_after_landings(spark: SparkSession, data_dir: str, tables: str | None = None, since: str = "2026-01-01 00:00:00") -> DataFrame:
+    """The monthly run: rewrite the months of every layer that files landed after ``since`` touch; rows per table and month.
+
+    ``tables`` is the folder ``refresh_all_layers`` wrote, holding the state as of
+    ``since``. Without it that state is built first, in a new folder, which shows
+    what the update would change.
+    """
+    from tripmart.plans.refresh import refresh_all, update_all
+
+    inputs, start = _inputs(spark, data_dir), datetime.fromisoformat(since)
+    if not tables:
+        tables = new_run_folder(spark, "refresh")
+        earlier = inputs.landed.where(F.col("file_landed_at") <= F.lit(start).cast("timestamp_ntz"))
+        refresh_all(Inputs(spark, earlier, inputs.zones, data_dir), tables)
+    return update_all(inputs, tables, start)

@@ -11,7 +11,7 @@ write to a new folder.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -32,19 +32,38 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: s
      .partitionBy(*partition_by).save(path))
 
 
+def in_months(months: list[tuple[int, int]]) -> Column:
+    """Whether a row's year and month are among ``months``; on partition columns only those folders are read."""
+    return (F.col("year") * 100 + F.col("month")).isin([100 * year + month for year, month in months])
+
+
+def _files_of_months(spark: SparkSession, path: str, months: list[tuple[int, int]]) -> set[str]:
+    folders = ",".join(f"year={year}/month={month}" for year, month in months)
+    try:
+        listed = spark.read.schema("unread int").option("recursiveFileLookup", "true").parquet(f"{path.rstrip('/')}/{{{folders}}}")
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" in str(error):
+            return set()
+        raise
+    return set(listed.inputFiles())
+
+
 def replace_months(df: DataFrame, path: str, months: list[tuple[int, int]], partition_by: list[str]) -> None:
-    """Replace the whole folder of each of ``months`` with the month's rows of ``df``.
+    """Replace all partitions of ``months`` with the months' rows of ``df``; other months keep their files.
 
-    Days without rows any more disappear, and a month without rows becomes
-    empty. ``partition_by`` starts with year and month; what follows partitions
-    each month's folder. ``months`` is a short list, not data.
+    One job writes every partition that has rows. Partitions that have none any
+    more still hold their old files after it and are then emptied, so days and
+    months that lost all rows become empty. ``partition_by`` starts with year and
+    month. ``months`` is a short list, not data.
     """
-    for year, month in months:
-        rows = df.where((F.col("year") == year) & (F.col("month") == month)).drop("year", "month")
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        if partition_by[2:]:
-            writer = writer.partitionBy(*partition_by[2:])
-        writer.parquet(f"{path.rstrip('/')}/year={year}/month={month}")
+    if not months:
+        return
+    before = _files_of_months(df.sparkSession, path, months)
+    replace_partitions(df.where(in_months(months)), path, partition_by)
+    left = before & _files_of_months(df.sparkSession, path, months)
+    nothing = df.limit(0).drop(*partition_by)
+    for folder in sorted({file.rpartition("/")[0] for file in left}):
+        nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
 
 
 def require_new_folder(spark: SparkSession, path: str) -> None:
