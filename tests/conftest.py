@@ -19,6 +19,7 @@ def spark() -> SparkSession:
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             "spark.default.parallelism": "4",
+            "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="tripmart-test-warehouse-"),
         },
     )
     if not session.conf.get("spark.checkpoint.dir", None):

@@ -47,6 +47,9 @@ CASES = [
     (jobs.hourly_pickup_demand, sql.HOURLY_PICKUP_DEMAND_SQL),
     (jobs.base_dispatch_volume, sql.BASE_DISPATCH_VOLUME_SQL),
     (jobs.top_routes_by_month, sql.TOP_ROUTES_BY_MONTH_SQL),
+    (jobs.zone_wait_times, sql.ZONE_WAIT_TIMES_SQL),
+    (jobs.landing_row_diff, sql.LANDING_ROW_DIFF_SQL),
+    (jobs.restated_month_figures, sql.RESTATED_MONTH_FIGURES_SQL),
 ]
 
 

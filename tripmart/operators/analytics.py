@@ -64,27 +64,11 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def grouped_totals(df: DataFrame, keys: list[str], sums: dict[str, str], count_name: str = "rows") -> DataFrame:
-    """Row count and exact sums per group: ``sums`` maps output name -> summed column."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name),
-                                 *[F.sum(src).alias(name) for name, src in sums.items()])
-
-
-def conditional_count(condition: Column) -> Column:
-    """Rows for which ``condition`` is true (NULL counts as false)."""
-    return F.count_if(F.coalesce(condition, F.lit(False)))
-
-
 def conditional_sum(condition: Column, column: str) -> Column:
     """Sum of ``column`` over rows where ``condition`` holds; 0 when it never does."""
     return F.sum(F.when(F.coalesce(condition, F.lit(False)), F.col(column)).otherwise(F.lit(0)))
 
 
-def ratio_of_sums(num: str, den: str, out: DecimalType = DecimalType(12, 2)) -> Column:
-    """sum(num) / sum(den), rounded half-up to cents; NULL on a zero denominator."""
-    return rounded_ratio(F.sum(num), F.sum(den), out)
-
-
 def mean_of_means(column: str, weight: str | None = None) -> Column:
     """Mean of stored averages: unweighted, or weighted by ``weight`` (e.g. trip_count).
 
@@ -109,6 +93,15 @@ def with_date_parts(df: DataFrame, date_col: str, parts: list[str]) -> DataFrame
     return df.select("*", *[fns[p](date_col).alias(p) for p in parts])
 
 
-def sort_rows(df: DataFrame, keys: list[str], descending: bool = False) -> DataFrame:
-    """Sort by ``keys``; NULLs last in either direction."""
-    return df.orderBy(*[F.col(k).desc_nulls_last() if descending else F.col(k).asc_nulls_last() for k in keys])
+def exact_percentiles(df: DataFrame, keys: list[str], value: str, percents: dict[str, int], count_name: str = "rows") -> DataFrame:
+    """Row count and exact percentiles of ``value`` in each group; ``percents`` maps output name -> percent.
+
+    A percentile is the smallest value that at least that share of the group's rows
+    does not exceed. Rows are counted per value first, so a group meets one task as
+    its distinct values, however many rows it has. NULL values are left out.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_n"))
+    group = Window.partitionBy(*keys)
+    running = counts.withColumns({"_up_to": F.sum("_n").over(group.orderBy(value)), "_all": F.sum("_n").over(group)})
+    reached = lambda percent: F.min(F.when(F.col("_up_to") * 100 >= F.col("_all") * percent, F.col(value)))
+    return running.groupBy(*keys).agg(F.sum("_n").alias(count_name), *[reached(p).alias(name) for name, p in percents.items()])

@@ -7,13 +7,16 @@ the order listed in each docstring.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tripmart.functions.decimals import exact_mean, percent_of
 from tripmart.operators.analytics import (
     conditional_sum,
+    exact_percentiles,
     is_true,
     mean_of_means,
     period_growth,
@@ -21,15 +24,17 @@ from tripmart.operators.analytics import (
     share_of_total,
     top_k,
 )
+from tripmart.operators.enrich import ZoneDimension
 
 D22 = DecimalType(22, 2)
 
 
-def driver_earnings(daily_borough: DataFrame, k: int = 10) -> DataFrame:
+def driver_earnings(daily_borough: DataFrame, k: int | None = 10) -> DataFrame:
     """day_of_week, pickup_borough, driver_earnings, total_trips, earnings_per_trip.
 
     The ``k`` day and pickup-borough groups where drivers earn most per trip;
-    ties go to the smaller keys, NULL last. No minimum volume applies.
+    ties go to the smaller keys, NULL last. No minimum volume applies. Without
+    ``k`` all groups are returned.
     """
     g = daily_borough.groupBy("day_of_week", "pickup_borough").agg(
         F.sum("total_driver_pay").cast(D22).alias("driver_earnings"),
@@ -41,7 +46,7 @@ def driver_earnings(daily_borough: DataFrame, k: int = 10) -> DataFrame:
         F.col("day_of_week").asc_nulls_last(),
         F.col("pickup_borough").asc_nulls_last(),
     ]
-    return top_k(g, order, k)
+    return top_k(g, order, k) if k else g
 
 
 def market_growth(daily_borough: DataFrame) -> DataFrame:
@@ -244,3 +249,73 @@ def top_routes_by_month(daily_zone: DataFrame, k: int = 10) -> DataFrame:
     return ranked.where(F.col("route_rank") <= k).select(
         "year", "month", "route_rank", "PULocationID", "DOLocationID", "pickup_zone", "dropoff_zone",
         "trips", "total_revenue").orderBy("year", "month", "route_rank")
+
+
+def zone_wait_times(silver: DataFrame, zones: ZoneDimension) -> DataFrame:
+    """PULocationID, pickup_hour, pickup_zone, pickup_borough, trips, median_wait_seconds, p90_wait_seconds.
+
+    A wait lasts from request to pickup, in whole seconds. Names are attached to
+    the groups, so a zone id that several zone rows hold does not multiply trips.
+    """
+    waits = silver.select("PULocationID", "pickup_hour", F.timestamp_diff("SECOND", "request_datetime", "pickup_datetime").alias("wait"))
+    groups = exact_percentiles(waits, ["PULocationID", "pickup_hour"], "wait", {"median_wait_seconds": 50, "p90_wait_seconds": 90}, "trips")
+    names = zones.summary("pickup", "_zone_id")
+    return groups.join(names, F.col("PULocationID") == F.col("_zone_id"), "left").select(
+        "PULocationID", "pickup_hour", "pickup_zone", "pickup_borough", "trips", "median_wait_seconds", "p90_wait_seconds")
+
+
+def restated_month_figures(valid: DataFrame) -> DataFrame:
+    """Trips and revenue per pickup month from first copies of files against current copies, with the change in revenue.
+
+    ``valid`` holds valid silver trips with the flags ``is_first`` and ``is_current``.
+    """
+    versions = {"first": F.col("is_first"), "current": F.col("is_current")}
+    g = valid.groupBy("year", "month").agg(
+        *[F.count_if(flag).alias(f"{name}_trips") for name, flag in versions.items()],
+        *[F.coalesce(conditional_sum(flag, "total_amount"), F.lit(0)).cast(D22).alias(f"{name}_revenue") for name, flag in versions.items()])
+    g = g.withColumn("revenue_change", (F.col("current_revenue") - F.col("first_revenue")).cast(D22))
+    return g.withColumn("revenue_change_pct", percent_of("revenue_change", "first_revenue"))
+
+
+def _greatest(report: DataFrame, insight: str, subject: str | Column, value: str, least: bool = False) -> DataFrame:
+    """The subject with the greatest (or least) value; of several, the smallest. Rows without either are passed over."""
+    rows = report.select((F.col(subject) if isinstance(subject, str) else subject).alias("subject"), F.col(value).alias("value"))
+    order = F.col("value") if least else -F.col("value")
+    best = rows.where("subject is not null and value is not null").agg(F.min(F.struct(order.alias("order"), "subject", "value")).alias("best"))
+    return best.select(F.lit(insight).alias("insight"), "best.subject", F.round("best.value", 2).cast(D22).alias("value"))
+
+
+def _change(one_row: DataFrame, insight: str, old: str, new: str) -> DataFrame:
+    """The change from ``old`` to ``new`` in percent of ``old``."""
+    kind = DecimalType(14, 6)
+    change = percent_of(F.col(new).cast(kind) - F.col(old).cast(kind), old, D22, num_type=kind, den_type=kind)
+    return one_row.select(F.lit(insight).alias("insight"), F.lit(None).cast("string").alias("subject"), change.alias("value"))
+
+
+def executive_summary(marts: dict[str, DataFrame]) -> DataFrame:
+    """Eight headline figures of the reports, as (insight, subject, value): where drivers earn most, the months with
+    the lowest and highest revenue, the borough with the longest trips, the extra fare of airport trips, the busiest
+    day, and how shared and wheelchair requests changed from the first month to the last.
+
+    A figure that cannot be worked out is NULL; its row stays.
+    """
+    borough, zone, service = (marts[name] for name in ("daily_borough", "daily_zone", "daily_service"))
+    spot = F.when(F.col("pickup_borough").isNotNull(), F.concat_ws(" ", "day_of_week", "pickup_borough"))
+    month = F.format_string("%04d-%02d", "year", "month")
+    growth, fares = market_growth(borough), airport_revenue(zone)
+    airport = is_true(fares, "is_airport_trip")
+    fares = fares.agg(F.max(F.when(~airport, F.col("avg_fare"))).alias("other"), F.max(F.when(airport, F.col("avg_fare"))).alias("airport"))
+    def ends(report: DataFrame, measure: str) -> DataFrame:
+        at = F.struct("year", "month")
+        return report.agg(F.min_by(measure, at).alias("first"), F.max_by(measure, at).alias("last"))
+    parts = [
+        _greatest(driver_earnings(borough, None), "best_earning_spot", spot, "earnings_per_trip"),
+        _greatest(growth, "lowest_month", month, "total_revenue", least=True),
+        _greatest(growth, "highest_month", month, "total_revenue"),
+        _greatest(borough_demand(borough), "underserved_borough", "pickup_borough", "avg_duration_mins"),
+        _change(fares, "airport_premium", "other", "airport"),
+        _greatest(weekday_revenue(borough), "peak_day", "day_of_week", "total_trips"),
+        _change(ends(shared_ride_match_rate(service), "shared_requests"), "shared_demand_change", "first", "last"),
+        _change(ends(wav_match_rate(service), "wav_requests"), "wav_demand_change", "first", "last"),
+    ]
+    return reduce(DataFrame.unionByName, parts)

@@ -514,3 +514,49 @@ FROM (SELECT *, CAST(row_number() OVER (PARTITION BY year, month ORDER BY trips
             FROM daily_zone GROUP BY year, month, "PULocationID", "DOLocationID"))
 WHERE route_rank <= 10
 ORDER BY year, month, route_rank"""
+
+ZONE_WAIT_TIMES_SQL = with_(*SILVER_CTES, ZONES_CTE) + """SELECT "PULocationID", pickup_hour, any_value(z.zone) AS pickup_zone,
+  any_value(z.borough) AS pickup_borough, CAST(count(*) AS BIGINT) AS trips,
+  min(wait) FILTER (WHERE place * 2 >= n) AS median_wait_seconds, min(wait) FILTER (WHERE place * 10 >= n * 9) AS p90_wait_seconds
+FROM (SELECT *, row_number() OVER (PARTITION BY "PULocationID", pickup_hour ORDER BY wait) AS place,
+        count(*) OVER (PARTITION BY "PULocationID", pickup_hour) AS n
+      FROM (SELECT *, date_sub('second', request_datetime, pickup_datetime) AS wait FROM silver))
+LEFT JOIN (SELECT "LocationID", max(zone) AS zone, max(borough) AS borough FROM zones GROUP BY "LocationID") z ON "PULocationID" = z."LocationID"
+GROUP BY "PULocationID", pickup_hour"""
+
+LANDING_ROW_DIFF_SQL = """WITH copies AS (
+  SELECT source_file, file_landed_at, lag(file_landed_at) OVER (PARTITION BY source_file ORDER BY file_landed_at) AS previous_landed_at
+  FROM (SELECT DISTINCT source_file, file_landed_at FROM trip_records)
+), new_copy AS (
+  SELECT c.file_landed_at AS landed, t.* EXCLUDE (file_landed_at) FROM trip_records t
+  JOIN copies c ON t.source_file = c.source_file AND t.file_landed_at = c.file_landed_at WHERE c.previous_landed_at IS NOT NULL
+), old_copy AS (
+  SELECT c.file_landed_at AS landed, t.* EXCLUDE (file_landed_at) FROM trip_records t
+  JOIN copies c ON t.source_file = c.source_file AND t.file_landed_at = c.previous_landed_at
+), same AS (SELECT * FROM new_copy INTERSECT ALL SELECT * FROM old_copy),
+new_rest AS (SELECT landed, source_file, hvfhs_license_num, dispatching_base_num, request_datetime, pickup_datetime, dropoff_datetime, "PULocationID", "DOLocationID"
+             FROM (SELECT * FROM new_copy EXCEPT ALL SELECT * FROM old_copy)),
+old_rest AS (SELECT landed, source_file, hvfhs_license_num, dispatching_base_num, request_datetime, pickup_datetime, dropoff_datetime, "PULocationID", "DOLocationID"
+             FROM (SELECT * FROM old_copy EXCEPT ALL SELECT * FROM new_copy)),
+altered AS (SELECT * FROM new_rest INTERSECT ALL SELECT * FROM old_rest),
+counts AS (
+  SELECT source_file, file_landed_at, previous_landed_at,
+    (SELECT count(*) FROM old_copy x WHERE x.source_file = c.source_file AND x.landed = c.file_landed_at) AS previous_rows,
+    (SELECT count(*) FROM new_copy x WHERE x.source_file = c.source_file AND x.landed = c.file_landed_at) AS new_rows,
+    (SELECT count(*) FROM same x WHERE x.source_file = c.source_file AND x.landed = c.file_landed_at) AS unchanged,
+    (SELECT count(*) FROM altered x WHERE x.source_file = c.source_file AND x.landed = c.file_landed_at) AS changed
+  FROM copies c WHERE previous_landed_at IS NOT NULL
+)
+SELECT *, previous_rows - unchanged - changed AS dropped, new_rows - unchanged - changed AS added FROM counts"""
+
+#: Silver from the first copy of every file instead of the latest.
+FIRST_SILVER_CTES = [cte.replace("max(file_landed_at)", "min(file_landed_at)") for cte in SILVER_CTES]
+_MONTH_FIGURES = "SELECT year, month, count(*) AS trips, CAST(sum(total_amount) AS DECIMAL(22,2)) AS revenue FROM silver GROUP BY year, month"
+
+RESTATED_MONTH_FIGURES_SQL = f"""WITH figures AS (
+  SELECT year, month, CAST(coalesce(f.trips, 0) AS BIGINT) AS first_trips, CAST(coalesce(c.trips, 0) AS BIGINT) AS current_trips,
+    CAST(coalesce(f.revenue, 0) AS DECIMAL(22,2)) AS first_revenue, CAST(coalesce(c.revenue, 0) AS DECIMAL(22,2)) AS current_revenue
+  FROM ({with_(*FIRST_SILVER_CTES)} {_MONTH_FIGURES}) f FULL JOIN ({with_(*SILVER_CTES)} {_MONTH_FIGURES}) c USING (year, month)
+)
+SELECT *, CAST(current_revenue - first_revenue AS DECIMAL(22,2)) AS revenue_change,
+  {pct2(cents('current_revenue - first_revenue'), cents('first_revenue'))} AS revenue_change_pct FROM figures"""

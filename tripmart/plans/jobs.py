@@ -10,17 +10,20 @@ folder and return what they wrote, read back.
 from __future__ import annotations
 
 import os
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.operators import quality, reports
 from tripmart.operators.analytics import table_row_counts
+from tripmart.operators.demand import forecast_zone_demand as forecast
 from tripmart.operators.enrich import unmatched_zone_trips as unmatched_ids
+from tripmart.operators.landings import first_and_current
+from tripmart.operators.landings import landing_row_diff as row_diff
 from tripmart.operators.layout import compact_files, zorder_cluster
 from tripmart.operators.marts import mart_totals, trip_cube, build_marts
-from tripmart.plans import layers
+from tripmart.plans import catalog, layers
 from tripmart.plans.layers import Inputs, MART_NAMES
 from tripmart.operators.normalize import normalized_columns
 from tripmart.schemas import BRONZE_TRIPS, MART_PARTITIONS, SILVER_TRIPS
@@ -92,6 +95,11 @@ def landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.landing_audit(_inputs(spark, data_dir).landed)
 
 
+def landing_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that each re-landed copy of a file added, dropped, changed or left alone against the copy before."""
+    return row_diff(_inputs(spark, data_dir).landed)
+
+
 def misfiled_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips by filed month against pickup month."""
     return quality.misfiled_counts(layers.current_rows(_inputs(spark, data_dir)))
@@ -403,6 +411,29 @@ def top_routes_by_month(spark: SparkSession, data_dir: str, tables: str | None =
     return reports.top_routes_by_month(_mart(spark, data_dir, "daily_zone", tables), 10)
 
 
+def zone_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th-percentile wait from request to pickup, per pickup zone and hour."""
+    inputs = _inputs(spark, data_dir)
+    return reports.zone_wait_times(layers.silver_trips(inputs), layers.zone_dimension(inputs))
+
+
+def restated_month_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's trips and revenue from first copies of files against current copies."""
+    rows = first_and_current(_inputs(spark, data_dir).landed)
+    return reports.restated_month_figures(rows.select("is_first", "is_current", *normalized_columns()).where(quality.all_rules_pass()))
+
+
+def forecast_zone_demand(spark: SparkSession, data_dir: str, first_day: str = "2026-04-03") -> DataFrame:
+    """Trips expected per pickup zone and hour in the four weeks from ``first_day``, beside what happened."""
+    return forecast(layers.silver_trips(_inputs(spark, data_dir)), date.fromisoformat(first_day))
+
+
+def executive_summary(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
+    """Eight headline figures from the marts stored below ``tables``; without it the marts are built and stored first."""
+    paths = {name: os.path.join(tables, "gold", name) for name in MART_NAMES} if tables else _gold(spark, data_dir)[1]
+    return reports.executive_summary({name: layers.read_mart(spark, path, name) for name, path in paths.items()})
+
+
 def run_insight_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """All seven reports over the serving copies of freshly built marts."""
     exports, root = _export(spark, data_dir), new_run_folder(spark, "serving")
@@ -534,3 +565,18 @@ def update_after_landings(spark: SparkSession, data_dir: str, tables: str | None
         earlier = inputs.landed.where(F.col("file_landed_at") <= F.lit(start).cast("timestamp_ntz"))
         refresh_all(Inputs(spark, earlier, inputs.zones, data_dir), tables)
     return update_all(inputs, tables, start)
+
+
+def named_layer_tables(spark: SparkSession, data_dir: str, tables: str | None = None, database: str | None = None) -> DataFrame:
+    """Name the seven tables that ``refresh_all_layers`` stored below ``tables``; their columns with types and NULL counts.
+
+    Without ``tables`` all layers are built first in a new folder. The names belong to ``database``, else to the current one.
+    """
+    from tripmart.plans.refresh import refresh_all, table_paths
+
+    if not tables:
+        tables = new_run_folder(spark, "refresh")
+        refresh_all(_inputs(spark, data_dir), tables)
+    paths = {f"{database}.{name}" if database else name: path for name, path in table_paths(tables).items()}
+    catalog.name_tables(spark, paths)
+    return catalog.describe_tables(spark, list(paths))

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from tripmart.schemas import (
     BRONZE_COLUMNS,
-    BRONZE_TRIPS,
     BRONZE_TRIPS_READ,
     LANDED_TRIPS,
     LANDED_TRIPS_READ,
@@ -53,20 +52,9 @@ def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
     ))
 
 
-def read_bronze_files(spark: SparkSession, path: str) -> DataFrame:
-    """The 26 bronze columns of a ``year=/month=`` folder, without landing columns."""
-    df = spark.read.schema(BRONZE_TRIPS_READ).option("basePath", path).parquet(path)
-    return narrow(df, BRONZE_TRIPS)
-
-
 def read_zone_csv(spark: SparkSession, path: str, infer: bool = True) -> DataFrame:
     """The raw zone CSV with a header; ``infer`` types the id, otherwise the declared schema applies."""
     reader = spark.read.option("header", "true")
     if infer:
         return reader.option("inferSchema", "true").csv(path)
     return reader.schema(RAW_ZONES).csv(path)
-
-
-def read_zone_table(spark: SparkSession, path: str) -> DataFrame:
-    """The raw zone reference stored as Parquet."""
-    return spark.read.parquet(path).select(*RAW_ZONES.fieldNames())

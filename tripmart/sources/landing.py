@@ -14,15 +14,6 @@ from tripmart.operators.sizing import broadcast_if_small
 from tripmart.schemas import BRONZE_COLUMNS
 from tripmart.sources.tables import replace_months, replace_partitions
 
-# File name of one month's trip file in the landing area: year, then month.
-MONTH_FILE_PATTERN = r"(\d{4})-(\d{2})"
-
-
-def month_of_file_name(file_name) -> tuple:
-    """(year, month) columns parsed from a landed file's name."""
-    return (F.regexp_extract(file_name, MONTH_FILE_PATTERN, 1).cast("int"),
-            F.regexp_extract(file_name, MONTH_FILE_PATTERN, 2).cast("int"))
-
 
 def bronze_rows(current: DataFrame) -> DataFrame:
     """Current landed rows as bronze: source columns and folder year/month, nothing else."""

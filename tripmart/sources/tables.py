@@ -38,14 +38,14 @@ def in_months(months: list[tuple[int, int]]) -> Column:
 
 
 def _files_of_months(spark: SparkSession, path: str, months: list[tuple[int, int]]) -> set[str]:
-    folders = ",".join(f"year={year}/month={month}" for year, month in months)
     try:
-        listed = spark.read.schema("unread int").option("recursiveFileLookup", "true").parquet(f"{path.rstrip('/')}/{{{folders}}}")
+        listed = spark.read.schema("unread int").option("recursiveFileLookup", "true").parquet(path)
     except AnalysisException as error:
         if "PATH_NOT_FOUND" in str(error):
             return set()
         raise
-    return set(listed.inputFiles())
+    folders = tuple(f"/year={year}/month={month}/" for year, month in months)
+    return {file for file in listed.inputFiles() if any(folder in file for folder in folders)}
 
 
 def replace_months(df: DataFrame, path: str, months: list[tuple[int, int]], partition_by: list[str]) -> None:
