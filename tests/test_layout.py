@@ -15,8 +15,8 @@ def files_under(path):
 def test_compaction_bounds_rows_per_file(spark, scratch):
     df = spark.range(0, 1000, numPartitions=10).select(
         (F.col("id") % 3).cast("int").alias("p"), F.col("id"), (F.col("id") * 2).alias("v"))
-    scattered = df.repartition(10)
-    compact_files(scattered, f"{scratch}/c", ["p"], rows_per_file=100)
+    df.repartition(10).write.partitionBy("p").parquet(f"{scratch}/scattered")
+    compact_files(spark.read.parquet(f"{scratch}/scattered"), f"{scratch}/c", ["p"], rows_per_file=100)
     back = spark.read.parquet(f"{scratch}/c")
     assert sorted(map(tuple, back.select("p", "id", "v").collect())) == sorted(map(tuple, df.collect()))
     for p in range(3):
@@ -24,15 +24,22 @@ def test_compaction_bounds_rows_per_file(spark, scratch):
         rows = [pq.ParquetFile(f).metadata.num_rows for f in files]
         assert max(rows) <= 100
         needed = -(-sum(rows) // 100)
-        assert len(files) <= needed + 1
+        assert len(files) == needed
 
 
 def test_hot_partition_is_spread_over_tasks(spark, scratch):
-    df = spark.range(0, 3000).select(F.lit(1).alias("p"), F.col("id"))
-    compact_files(df, f"{scratch}/h", ["p"], rows_per_file=100, max_task_rows=1000)
-    files = files_under(f"{scratch}/h")
-    assert sum(pq.ParquetFile(f).metadata.num_rows for f in files) == 3000
-    assert all(pq.ParquetFile(f).metadata.num_rows <= 100 for f in files)
+    rows = spark.range(0, 3050).select((F.col("id") >= 3040).cast("int").alias("p"), F.col("id"))
+    rows.repartition(7).write.partitionBy("p").parquet(f"{scratch}/rows")
+    compact_files(spark.read.parquet(f"{scratch}/rows"), f"{scratch}/h", ["p"], rows_per_file=100)
+    files = [pq.ParquetFile(f).metadata.num_rows for f in files_under(f"{scratch}/h")]
+    assert sorted(files) == [10, 40] + [100] * 30
+    assert spark.read.parquet(f"{scratch}/h").distinct().count() == 3050
+
+
+def test_compaction_of_an_empty_table(spark, scratch):
+    spark.range(0).select("id", F.lit(1).alias("p")).write.parquet(f"{scratch}/rows")
+    compact_files(spark.read.parquet(f"{scratch}/rows"), f"{scratch}/out", ["p"], rows_per_file=100)
+    assert spark.read.schema("id long, p int").parquet(f"{scratch}/out").count() == 0
 
 
 def _files_touched(path, column, value):

@@ -2,11 +2,10 @@
 
 Both rewrite a table into a new folder with the same rows and partitioning.
 
-Compaction routes each partition value to one writing task, so the writer's
-``maxRecordsPerFile`` cuts it into exactly ceil(rows / rows_per_file) files.
-A partition larger than ``max_task_rows`` is spread over several tasks
-instead, so that no single task writes a hot partition; each of those tasks
-may then leave one partly filled file.
+Compaction numbers the rows of every partition by their place in the stored
+files. A row's number tells which output file it belongs to, so a partition gets
+exactly ceil(rows / rows_per_file) files, and the files of a large partition are
+written by as many tasks.
 
 Z-order maps each clustering column to an order-preserving integer, then
 interleaves their bits into one key. Rows are range-partitioned and sorted
@@ -19,7 +18,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, TimestampType
 
@@ -30,22 +29,24 @@ from tripmart.sources.tables import write_table
 KEY_BITS = 10
 
 
-def compact_files(df: DataFrame, path: str, partition_by: list[str], rows_per_file: int,
-                  max_task_rows: int = 50_000_000) -> None:
-    """Rewrite ``df`` into ``path`` with at most ``rows_per_file`` rows per file."""
+def compact_files(source: DataFrame, path: str, partition_by: list[str], rows_per_file: int) -> None:
+    """Rewrite a stored Parquet table into ``path`` with as few files as ``rows_per_file`` allows.
+
+    ``source`` is the table as read from its files, with neither rows nor files left out.
+    """
     if rows_per_file <= 0:
         raise ValueError("rows_per_file must be positive")
-    per_task = max(rows_per_file, (max_task_rows // rows_per_file) * rows_per_file)
-    counts = df.groupBy(*partition_by).agg(F.count(F.lit(1)).alias("_n"))
-    slices = counts.select(*partition_by, F.ceil(F.col("_n") / F.lit(per_task)).cast("int").alias("_slices"))
-    slices, n = materialize_and_count(slices)
-    keyed = df.join(hint_broadcast(slices, n <= DEFAULT_BROADCAST_ROWS), partition_by, "left")
-    # Rows of a hot partition go to one of its slices by a hash of the row.
-    slice_of = F.when(F.col("_slices") > 1,
-                      F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_slices"))).otherwise(F.lit(0))
-    routed = keyed.withColumn("_slice", slice_of).repartition(
-        writer_tasks(df), *[F.col(c) for c in partition_by], F.col("_slice"))
-    write_table(routed.select(*df.columns), path, partition_by, rows_per_file=rows_per_file)
+    placed = source.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
+    sizes = placed.groupBy(*partition_by, "_file").agg(F.count("*").alias("_rows"))
+    files, n = materialize_and_count(sizes)
+    earlier = Window.partitionBy(*partition_by).orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = files.select("_file", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+    numbered = placed.join(hint_broadcast(offsets, n <= DEFAULT_BROADCAST_ROWS), "_file")
+    target = F.floor((F.col("_offset") + F.col("_index")) / rows_per_file)
+    tasks = max(writer_tasks(source), math.ceil((files.agg(F.sum("_rows")).first()[0] or 0) / rows_per_file))
+    # A task may get several files of a partition. All but one in a partition are full, so cutting by rows restores them.
+    routed = numbered.withColumn("_target", target).repartition(tasks, *partition_by, "_target")
+    write_table(routed.select(*source.columns), path, partition_by, rows_per_file=rows_per_file)
 
 
 def _ordinal_key(df: DataFrame, name: str, partition_by: list[str] | None = None) -> tuple[DataFrame, Column]:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.operators.analytics import distinct_by_key
 from tripmart.operators.sizing import broadcast_if_small
 from tripmart.schemas import BRONZE_COLUMNS
 from tripmart.sources.tables import replace_months, replace_partitions
@@ -32,9 +33,8 @@ def land_month(current: DataFrame, bronze_path: str, year: int, month: int) -> D
 
 def schedule_months(schedule: DataFrame) -> DataFrame:
     """Distinct (year, month) ints from a schedule of four-digit year and two-digit month text."""
-    return schedule.select(
-        F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month")
-    ).where(F.col("year").isNotNull() & F.col("month").isNotNull()).distinct()
+    months = schedule.select(F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"))
+    return distinct_by_key(months.where("year is not null and month is not null"), ["year", "month"])
 
 
 def backfill_months(current: DataFrame, schedule: DataFrame, bronze_path: str,

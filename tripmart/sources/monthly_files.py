@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, DataType, DoubleType, FloatType, IntegerType, LongType, ShortType, StringType, StructType
 
 from tripmart.session import pin_utc
-from tripmart.sources.tables import read_table, write_table
+from tripmart.sources.tables import files_in, read_table, write_table
 
 #: The first year and month in a file's name, such as 2024-03.
 MONTH_IN_NAME = r"(\d{4})-(0[1-9]|1[0-2])"
@@ -34,14 +34,6 @@ def common_type(types: set[DataType]) -> DataType:
     return next(iter(types)) if len(types) == 1 else StringType()
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """(path, file_name, year, month) of every Parquet file in ``folder``; year and month are NULL if its name has none."""
-    listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(folder)
-    name = F.regexp_extract("path", "([^/]+)$", 1)
-    part = lambda group: F.expr(f"try_cast(nullif(regexp_extract(file_name, r'{MONTH_IN_NAME}', {group}), '') as int)")
-    return listed.select("path", name.alias("file_name")).withColumns({"year": part(1), "month": part(2)})
-
-
 def read_monthly_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Every row of the files at ``paths`` with all columns that any of them has, and year and month from their names.
 
@@ -78,9 +70,9 @@ def import_monthly_files(spark: SparkSession, folder: str, output: str) -> tuple
     file's name. Files whose name has no month are refused whole and listed in
     ``output``/refused (file_name). ``ValueError`` if no file can be imported.
     """
-    files = list_files(spark, folder)
-    accepted = [r["path"] for r in files.where("month is not null").collect()]  # names of files, not their rows
-    write_table(files.where("month is null").select("file_name"), f"{output}/refused")
+    files, named = files_in(spark, folder), F.col("file_name").rlike(MONTH_IN_NAME)
+    accepted = [r["path"] for r in files.where(named).collect()]  # names of files, not their rows
+    write_table(files.where(~named).select("file_name"), f"{output}/refused")
     if not accepted:
         raise ValueError(f"{folder} has no file named after a month")
     rows = read_monthly_files(spark, accepted)

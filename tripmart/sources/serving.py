@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -24,7 +26,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from tripmart.sources.tables import append_rows, write_table
+from tripmart.operators.sizing import materialize_and_count
+from tripmart.sources.tables import append_rows, files_in, write_table
 
 NUMBER = LongType()
 N12 = DecimalType(12, 2)
@@ -91,12 +94,42 @@ def list_staged_files(spark: SparkSession, path: str) -> DataFrame:
     return files.select("path", "length", "modificationTime")
 
 
-def read_staged(spark: SparkSession, path: str, ignore_corrupt_files: bool = False) -> DataFrame:
-    """Read exported Parquet from a stage folder; optionally skip files that cannot be read."""
-    reader = spark.read
-    if ignore_corrupt_files:
-        reader = reader.option("ignoreCorruptFiles", "true")
-    return reader.parquet(path)
+def read_staged(spark: SparkSession, path: str) -> DataFrame:
+    """Read exported Parquet from a stage folder."""
+    return spark.read.parquet(path)
+
+
+def check_staged_files(spark: SparkSession, folder: str) -> DataFrame:
+    """(path, file_name, staged_records) of every Parquet file in ``folder``; the count is NULL if the file is damaged.
+
+    A file is whole if reading all its columns gives as many rows as its footer
+    states. Spark does both counts for all files at once and stops reading a file
+    at its first damaged page.
+    """
+    spark_reads = spark.read.option("ignoreCorruptFiles", "true").option("pathGlobFilter", "*.parquet")
+    files = files_in(spark, folder)
+    try:
+        rows = spark_reads.option("mergeSchema", "true").parquet(folder)
+    except AnalysisException as error:  # not one footer can be read
+        if "UNABLE_TO_INFER_SCHEMA" not in str(error):
+            raise
+        return files.withColumn("staged_records", F.lit(None).cast("long"))
+    name = F.col("_metadata.file_name").alias("file_name")
+    stated = rows.select(name).groupBy("file_name").agg(F.count("*").alias("stated"))
+    found = rows.select(name, F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns]).alias("all")).groupBy("file_name").agg(F.count("*").alias("found"), F.bit_xor("all").alias("read"))
+    # Asking for the combined hash makes Spark read the columns and not only count rows.
+    whole = F.when((F.col("stated") == F.col("found")) & F.col("read").isNotNull(), F.col("stated"))
+    counted, _ = materialize_and_count(files.join(stated, "file_name", "left").join(found, "file_name", "left").select("path", "file_name", "stated", whole.alias("staged_records")))
+    # Files without rows are in neither count, and nor are those without a footer.
+    empty = [r["path"] for r in counted.where("stated is null").select("path").collect() if _has_footer(spark, r["path"])]
+    return counted.select("path", "file_name", F.when(F.col("path").isin(empty), 0).otherwise(F.col("staged_records")).alias("staged_records"))
+
+
+def _has_footer(spark: SparkSession, path: str) -> bool:
+    try:
+        return bool(spark.read.parquet(path).columns)
+    except (PySparkException, Py4JJavaError):
+        return False
 
 
 def create_serving_table(spark: SparkSession, table: ServingTable, path: str) -> None:
@@ -195,3 +228,30 @@ def load_serving(spark: SparkSession, source: DataFrame, table: ServingTable, pa
     append_rows(loaded, path)
     back = spark.read.schema(table.schema).parquet(path)
     return back, rejected
+
+
+def load_damaged_stage(spark: SparkSession, folder: str, table: ServingTable, path: str, by_name: bool = True) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Load a stage folder whose files may be damaged; (report, loaded, rejected).
+
+    The serving table goes to ``path``/table, the refused rows to ``path``/rejected.
+    A damaged file adds no row, not even from its whole parts. The report has
+    file_name, readable, staged_records, loaded_records and rejected_records for
+    every staged file, the counts NULL for damaged ones. ``rejected`` names each
+    row's file in ``staged_file``.
+    """
+    files, _ = materialize_and_count(check_staged_files(spark, folder))
+    whole = [r["path"] for r in files.where("staged_records > 0").select("path").collect()]  # names of files, not their rows
+    if whole:
+        staged = spark.read.option("mergeSchema", "true").parquet(*whole)
+        staged = staged.select("*", F.col("_metadata.file_name").alias("staged_file"))
+    else:
+        staged = spark.createDataFrame([], StructType([*table.schema, StructField("staged_file", StringType())]))
+    loaded, rejected = load_serving(spark, staged, table, f"{path}/table", by_name)
+    rejected.write.parquet(f"{path}/rejected")
+    rejected = spark.read.schema(rejected.schema).parquet(f"{path}/rejected")
+    refused = rejected.groupBy(F.col("staged_file").alias("file_name")).agg(F.count("*").alias("refused"))
+    refused_records = F.when(F.col("staged_records").isNotNull(), F.coalesce("refused", F.lit(0)))
+    report = files.join(refused, "file_name", "left").select(
+        "file_name", F.col("staged_records").isNotNull().alias("readable"), "staged_records",
+        (F.col("staged_records") - refused_records).alias("loaded_records"), refused_records.alias("rejected_records"))
+    return report, loaded, rejected

@@ -10,6 +10,8 @@ write to a new folder.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,6 +116,13 @@ def read_partition(spark: SparkSession, path: str, schema, **values: int) -> Dat
     return df
 
 
+def files_in(spark: SparkSession, folder: str) -> DataFrame:
+    """(path, file_name) of every Parquet file in ``folder``, files without content included."""
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(folder).inputFiles()
+    paths = [unquote(path) for path in listed]
+    return spark.createDataFrame([(path, path.rpartition("/")[2]) for path in paths], "path string, file_name string")
+
+
 def export_parquet(df: DataFrame, path: str) -> None:
     """Unpartitioned export for a warehouse load: date parts stay ordinary columns."""
     df.write.mode("overwrite").parquet(path)
