@@ -47,7 +47,7 @@ def test_leaks_equal_brute_force(spark):
     benchmark = spark.createDataFrame(bench, "item_id long, text string")
     got = {tuple(r)[:3] for r in contaminated_documents(documents, benchmark).collect()}
     assert {g for g in got if g[0] is not None} == expected and (None, 0, 0) in got
-    clean = {r["doc_id"] for r in clean_documents(documents, benchmark).collect()}
+    clean = {r["doc_id"] for r in clean_documents(documents, benchmark, rare=1).collect()}  # every short item counts
     assert clean == {r[0] for r in rows} - {g[0] for g in got}
 
 
@@ -64,3 +64,11 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert contaminated_documents(empty, none).count() == 0
     assert clean_documents(spark.createDataFrame([(1, "a")], empty.schema), none).count() == 1
+
+
+def test_common_short_items_remove_nothing(spark):
+    docs = [(i, f"the {i} birds of the north fly over the sea") for i in range(40)] + [(100, "So: who wrote the red book? Nobody."), (101, None), (None, "the end")]
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    items = [(1, "the"), (None, "the sea"), (2, "Who wrote the red book"), (3, "")]
+    kept = clean_documents(df, spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted(map(str, kept.collect())) == sorted(str(r) for r in df.collect() if r["doc_id"] != 100)

@@ -44,6 +44,28 @@ def test_copies_stay_together_when_they_are_few(spark, dimensions):
     assert got == 2000
 
 
+def test_large_groups_of_copies_stay_whole(spark):
+    rng = random.Random(2)
+    texts = [str(k) * 90 for k in range(10, 40) for _ in range(rng.randrange(20, 400))] + [f"{i} " + "z" * rng.randrange(200) for i in range(9000)]
+    rows = [(i, t, rng.choice(["en", "de"]), rng.choice("abc"), None, 0) for i, t in enumerate(texts)]
+    got = shard_documents(spark.createDataFrame(rows, SCHEMA), shards=12).collect()
+    shards_of, bytes_of = defaultdict(set), Counter()
+    for r in got:
+        shards_of[r["text"]].add(r["shard"])
+        bytes_of[r["shard"]] += r["size"]
+    mean = sum(bytes_of.values()) / 12
+    assert max(map(len, shards_of.values())) == 1 and max(abs(b - mean) for b in bytes_of.values()) < 0.05 * mean
+
+
+def test_copies_are_spread_and_other_columns_kept(spark):
+    names = "place long, block string, begin int, th int, value1 string, at0 int, row int, order int, whole int"
+    rows = [(i // 4, f"text {i // 4} " * 9, 7, "b", 1, 2, "v", 3, 4, 5, 6) for i in range(4000)]
+    df = spark.createDataFrame(rows, f"doc_id long, text string, {names}")
+    got = shard_documents(df, shards=3).orderBy("shard", "slot").collect()
+    assert Counter(tuple(r)[:11] for r in got) == Counter(rows) and got[0].__fields__ == [*df.columns, "size", "text_crc32", "shard", "slot"]
+    assert sum(a["doc_id"] == b["doc_id"] for a, b in zip(got, got[1:])) < 40
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "a", None, None, None, None)]])
 def test_tiny_tables(spark, rows):
     df = spark.createDataFrame(rows, SCHEMA)

@@ -88,12 +88,13 @@ class Items:
 
     ids: list
     words: list[np.ndarray]
+    hashes: list[int]
     errors: list[int]
     pieces: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
 
     @classmethod
     def of(cls, rows: list[tuple], error_rate: float, least_words: int) -> "Items":
-        ids, words, errors = [], [], []
+        ids, words, hashes, errors = [], [], [], []
         by_length: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
         for item, text in rows:
             raw = np.frombuffer(text.encode(), np.uint8)
@@ -107,12 +108,13 @@ class Items:
                 by_length[b - a].append((key, len(ids), a))
             ids.append(item)
             words.append(codes)
+            hashes.append(int(span_hash(codes, np.array([0]), np.array([len(codes)])).view(np.int64)[0]))
             errors.append(budget)
         pieces = {}
         for n, found in by_length.items():
             found.sort()
             pieces[n] = np.array([x[0] for x in found], np.uint64), np.array([x[1] for x in found]), np.array([x[2] for x in found])
-        return cls(ids, words, errors, pieces)
+        return cls(ids, words, hashes, errors, pieces)
 
     def candidates(self, codes: np.ndarray) -> np.ndarray:
         """Rows (item, place where the item would begin, place of the hit) of all piece hits."""
@@ -172,14 +174,16 @@ def _search(items: Items) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
             for a, b, data, offsets in blocks(batch.column("text")):
                 found = list(items.matches(*word_codes(data, offsets)))
                 row = pa.array([a + f[0] for f in found], pa.int64())
+                sizes = [(len(items.words[f[1]]), items.hashes[f[1]]) for f in found]
                 yield pa.RecordBatch.from_arrays(
-                    [ids.take(row), ths.take(row), pa.array([items.ids[f[1]] for f in found], pa.int64()), *(pa.array([f[k] for f in found], pa.int32()) for k in (2, 3))],
-                    ["id", "th", "item_id", "errors", "end_word"])
+                    [ids.take(row), ths.take(row), pa.array([items.ids[f[1]] for f in found], pa.int64()), *(pa.array([f[k] for f in found], pa.int32()) for k in (2, 3)),
+                     pa.array([n for n, _ in sizes], pa.int32()), pa.array([h for _, h in sizes], pa.int64())],
+                    ["id", "th", "item_id", "errors", "end_word", "item_words", "item_hash"])
     return of
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2, least_words: int = 8) -> DataFrame:
-    """(id, th, item_id, errors, end_word) for every document and each item found in it."""
+    """(id, th, item_id, errors, end_word, item_words, item_hash) for every document and each item found in it."""
     rows = keyed(docs).select("id", "th", F.lower("text").alias("text"))
     items = benchmark.select(F.col("item_id").cast("long"), F.lower(text_or_empty()).alias("text")).distinct()
     total = items.agg(F.coalesce(F.sum(F.octet_length("text").cast("long")), F.lit(0))).first()[0]
@@ -187,7 +191,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2, l
     found = None
     for k in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).collect()
-        one = rows.mapInArrow(_search(Items.of([tuple(r) for r in part], error_rate, least_words)), "id long, th long, item_id long, errors int, end_word int")
+        one = rows.mapInArrow(_search(Items.of([tuple(r) for r in part], error_rate, least_words)), "id long, th long, item_id long, errors int, end_word int, item_words int, item_hash long")
         found = one if found is None else found.unionByName(one)
     return found
 
@@ -208,7 +212,15 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, error_rate: fl
     return find_items(docs, benchmark, error_rate, least_words).select(original_id(), "item_id", "errors", "end_word")
 
 
-def clean_documents(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2, least_words: int = 8) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item."""
-    found = saved(find_items(docs, benchmark, error_rate, least_words).select("id", "th").distinct(), "contaminated")
-    return by_key(docs, found, "left_anti").select(*docs.columns)
+def clean_documents(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2, least_words: int = 8, rare: int = 10_000) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark item.
+
+    An item of fewer than ``least_words`` words, such as "the", may be in any text.
+    It counts only if at most three documents hold it, or one in ``rare``. Missing
+    and empty texts hold nothing and stay. Repeated rows stay or go together, and
+    all columns are kept.
+    """
+    found = saved(find_items(docs, benchmark, error_rate, least_words).select("id", "th", "item_words", "item_hash").distinct(), "found-items")
+    common = found.where(F.col("item_words") < least_words).groupBy("item_hash").agg(F.count("*").alias("n")).where(F.col("n") > max(3, docs.count() // rare))
+    leaks = saved(found.join(common, "item_hash", "left_anti").select("id", "th").distinct(), "contaminated")
+    return by_key(docs, leaks, "left_anti").select(*docs.columns)
