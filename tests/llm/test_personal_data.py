@@ -49,6 +49,20 @@ def test_spans(spark):
         assert set(map(tuple, r["base"])) <= set(map(tuple, r["spans"]))
 
 
+def test_forms_that_no_strict_pattern_has_are_found(spark):
+    """All contacts and keys are made up."""
+    rng = random.Random(11)
+    number = lambda: f"({rng.randrange(200, 999)}) 555-{rng.randrange(1000, 9999)}"
+    texts = [f"you can call +1 {number()} today" for _ in range(200)] + [f"please write to p{i}.q@mail{i}.example today" for i in range(200)]
+    keys = [f'id = "{rng.randrange(10**9, 10**10)}" and {rng.randrange(10**5)}-{rng.randrange(10**5)}' for _ in range(300)]
+    phones, addresses = [f"you can call {number()} today" for _ in range(50)], [f"write to ann{i} [at] mail [dot] example today" for i in range(50)]
+    every = texts + keys + phones + addresses
+    got = {r["doc_id"]: [tuple(s) for s in r["spans"]] for r in find_personal_data(spark.createDataFrame(list(enumerate(every)), "doc_id long, text string")).collect()}
+    assert not any(got[i] for i in range(400, 700))
+    assert all(got[700 + i] == [("phone", 13, 27)] for i in range(50))
+    assert all(got[750 + i] == [("email", 9, len(addresses[i]) - 6)] for i in range(50))
+
+
 def test_copies_do_not_keep_the_trees_from_learning(spark):
     rng = random.Random(9)
     texts = [f"card {card(rng)} is" for _ in range(200)] + [f'key = "ab{rng.randrange(10**7, 10**8)}cd"' for _ in range(100)]

@@ -3,8 +3,9 @@
 Strict patterns find e-mail addresses, IP addresses, card and phone numbers, and
 checks drop what only looks like them. Loose generators propose many more spans,
 which may overlap. Gradient-boosted trees learn from the format and context of those
-that strict patterns confirm, and a threshold calibrated on held-out candidates
-decides which others count as personal data too.
+that strict patterns confirm, and from the same spans written as people write them to
+each other: phone numbers without the country, addresses with "[at]". A threshold
+calibrated on held-out candidates decides which others count as personal data too.
 """
 
 from __future__ import annotations
@@ -76,6 +77,23 @@ def _features() -> list[Column]:
             near("tel|phone|call|fax|mobile"), near("card|visa|account|iban"), near("mail|contact|write to"), near("ip|host|server|address")]
 
 
+def _teaching(loose: DataFrame) -> DataFrame:
+    """The candidates to learn from, and rewritten copies of the confirmed ones.
+
+    An unconfirmed candidate after a word such as "call" or "write to" may well be
+    personal data, so it is no example of the opposite.
+    """
+    match = F.col("match")
+    invited = F.lower("before").rlike(r"(?:tel|phone|call|fax|mobile|mail|contact|write to)[^a-z]*$")
+    rewritten = {
+        "national": F.regexp_replace(match, r"^\+[0-9]{1,3}[\x20.-]+", ""),
+        "disguised": F.when(match.contains("@"), F.replace(F.replace(match, F.lit("@"), F.lit(" [at] ")), F.lit("."), F.lit(" [dot] "))),
+    }
+    forms = F.array(match, *(F.when((F.col("label") == 1) & (new != match), new) for new in rewritten.values()))
+    known = loose.where((F.col("label") == 1) | ~invited)
+    return known.select("before", "after", "label", F.explode(F.array_compact(forms)).alias("match"))
+
+
 def _added(loose: DataFrame, training_limit: int, precision: float, seed: int) -> DataFrame | None:
     """(row, kind, start, end) of loose candidates that the trees take for personal data; None if there is nothing to learn from.
 
@@ -83,9 +101,10 @@ def _added(loose: DataFrame, training_limit: int, precision: float, seed: int) -
     """
     part = F.pmod(F.xxhash64("match", F.lit(seed)), F.lit(4)) == 0
     # Copies count once here, or those of one document could fill the sample.
-    different = loose.where(~part).select("match", "before", "after", "label").distinct()
+    known = _teaching(loose)
+    different = known.where(~part).select("match", "before", "after", "label").distinct()
     sample = saved(different.orderBy(F.xxhash64(F.lit(seed), "match", "before"), "match", "before", "after", "label").limit(training_limit), "candidate-sample")
-    if sample.select("label").distinct().count() < 2 or loose.where(part).select("label").distinct().count() < 2:
+    if sample.select("label").distinct().count() < 2 or known.where(part).select("label").distinct().count() < 2:
         return None
     inputs = [f"f{k}" for k in range(len(_features()))]
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
@@ -93,12 +112,12 @@ def _added(loose: DataFrame, training_limit: int, precision: float, seed: int) -
     model = GBTClassifier(maxIter=10, maxDepth=3, stepSize=0.3, seed=seed).fit(described(sample).select("features", F.col("label").cast("double").alias("label")))
     chance = F.floor(100 * vector_to_array("probability")[1]).cast("int")
     judged = lambda df: model.transform(described(df)).withColumn("chance", chance)
-    held_out = judged(loose.where(part)).groupBy("chance").agg(F.count("*").alias("n"), F.sum("label").alias("good")).orderBy(F.desc("chance")).collect()
+    held_out = judged(known.where(part)).groupBy("chance").agg(F.count("*").alias("n"), F.sum("label").alias("good")).orderBy(F.desc("chance")).collect()
     threshold, n, good = 101, 0, 0
-    for r in held_out:
+    for r, lower in zip(held_out, [*(r["chance"] for r in held_out[1:]), 0], strict=True):
         n, good = n + r["n"], good + r["good"]
         if good >= precision * n:
-            threshold = r["chance"]
+            threshold = (r["chance"] + lower) // 2 + 1  # halfway to the next lower chance that occurs
     match = F.col("match")
     digits = F.char_length(F.regexp_replace(match, "[^0-9]", ""))
     kind = F.when(F.col("kind") == "address", "email").when(match.rlike(STRICT["ip"]), "ip").when(digits >= 14, "card").otherwise("phone")
@@ -113,6 +132,7 @@ def find_personal_data(docs: DataFrame, training_limit: int = 20_000, precision:
     checks confirm, ``spans`` these and the spans that the trees add. The trees learn from
     ``training_limit`` different candidates with the least hashes among three quarters of them. All
     candidates of the last quarter set the threshold at which ``precision`` of the chosen ones are confirmed.
+    Rewritten copies of confirmed spans count as confirmed in both.
 
     A missing or empty text has no spans. Repeated rows get equal results. If no
     candidate is confirmed, or all are, nothing is added. Other columns are ignored.
