@@ -26,3 +26,10 @@ def test_stages_keep_good_documents_once(spark, scratch):
     assert sorted(r["doc_id"] for r in docs.collect()) == list(range(60))
     rows = corpus_pipeline.run(spark, scratch).collect()
     assert {r["doc_id"] for r in rows} <= set(range(60)) and {"shard", "slot", "text"} <= set(rows[0].asDict())
+
+
+def test_empty_tables(spark, scratch):
+    tables = {"documents": "doc_id long, text string, lang string, source string, n_chars long", "labels": "doc_id long, quality int, toxic int", "benchmark": "item_id long, text string"}
+    for name, columns in tables.items():
+        spark.createDataFrame([], columns).write.parquet(f"{scratch}/{name}.parquet")
+    assert corpus_pipeline.run(spark, scratch).count() == 0
