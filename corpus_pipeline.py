@@ -3,6 +3,10 @@
 Low-quality documents go first, then near-duplicates and documents that hold
 benchmark items; the rest is mixed to the target weight of each source and
 dealt out to shards. Each stage's result is written before the next one reads it.
+
+Documents without text go in the first stage, as too short. Missing ids, languages
+and sources are values like any other, and repeated rows are near-duplicates, of
+which one stays. Further columns are carried along. An empty table gives an empty result.
 """
 
 from __future__ import annotations
