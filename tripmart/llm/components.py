@@ -20,15 +20,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbour, then every smaller one likewise. The graph becomes a set of stars around
     the least nodes after a number of rounds that grows with the logarithm of
     the longest chain. A node without edges is not in the result.
+
+    Least neighbours are saved before the links are joined to them: Spark can
+    then split the links of a node that has very many among several tasks.
     """
     links = saved(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     state = _checksum(links)
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
+        least = saved(both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m")), "least-neighbours")
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         large = saved(large.where("a <> b"), "links")
-        small = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = saved(large.groupBy("a").agg(F.min("b").alias("m")), "least-neighbours")
         again = large.join(small, "a")
         after = saved(again.select("a", F.col("m").alias("b")).unionByName(again.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))).distinct(), "links")
         links, before, state = after, state, _checksum(after)

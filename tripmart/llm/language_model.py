@@ -251,15 +251,17 @@ def score_texts(docs: DataFrame, folds: int = 7, held_out: int = 2, tuning: int
     fold = F.pmod(F.crc32(F.coalesce(original_id().cast("string"), F.lit(""))), F.lit(folds)).cast("int")
     table = saved(rows.select("id", fold.alias("fold"), "text").mapInArrow(_blocks(tuning, block_bytes), BLOCKS), "token-blocks")
     count = table.count()
-    bits = max(4, (count // 4).bit_length())
+    # Shuffles get a task for every 16 blocks, however large the corpus; a bucket holds what about 8 blocks ask.
+    bits = max(4, (count // 8).bit_length())
+    tasks = max(1, min(count, max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), count // 16)))
     questions = table.mapInArrow(_questions(held_out, bits), "bucket long, block long, keys binary, counts binary")
-    answers = saved(questions.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_answers, "block long, bucket long, totals binary"), "corpus-counts")
+    answers = saved(questions.repartition(tasks, "bucket").sortWithinPartitions("bucket").mapInArrow(_answers, "block long, bucket long, totals binary"), "corpus-counts")
     distinct = answers.where("block is null and bucket % 2 = 0").select("totals").toLocalIterator()
     # The start of a text is counted as a context, not as a word.
     trained = F.filter(F.arrays_zip("folds", "ends", F.concat(F.array(F.lit(0)), F.slice("ends", 1, F.size("ends") - 1)).alias("begins")), lambda x: x["folds"] != held_out)
     size, texts = table.select(F.aggregate(trained, F.lit(0).cast("long"), lambda a, x: a + x["ends"] - x["begins"]).alias("n"), F.size(trained).alias("t")).agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("t"), F.lit(0))).first()
     vocabulary = sum(int.from_bytes(r[0], "little") for r in distinct) - (texts > 0)
-    by_block = answers.where("block is not null").groupBy("block").agg(F.collect_list(F.struct("bucket", "totals")).alias("answers"))
-    weights = learned_weights([tuple(r) for r in table.where("tuning").join(by_block, "block").mapInArrow(_held_out_counts(size), "key long, n long").groupBy("key").agg(F.sum("n")).collect()], vocabulary)
-    scored = table.join(by_block, "block").mapInArrow(_scores(size, vocabulary, weights, held_out), "id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
+    by_block = answers.where("block is not null").repartition(tasks, "block").groupBy("block").agg(F.collect_list(F.struct("bucket", "totals")).alias("answers"))
+    weights = learned_weights([tuple(r) for r in table.where("tuning").repartition(tasks, "block").join(by_block, "block").mapInArrow(_held_out_counts(size), "key long, n long").groupBy("key").agg(F.sum("n")).collect()], vocabulary)
+    scored = table.repartition(tasks, "block").join(by_block, "block").mapInArrow(_scores(size, vocabulary, weights, held_out), "id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     return scored.select(original_id(), "held_out", "n_tokens", "n_known", F.lit(size).cast("long").alias("train_tokens"), "base_score", "score")

@@ -188,7 +188,8 @@ def repeated_spans(docs: DataFrame, unit: Unit, classes: Classes, bucket_limit:
     if not crowded.isEmpty():
         windows = saved(holding(crowded).mapInArrow(_windows(unit), "w1 long, w2 long, id long, th long, start int"), "crowded-windows")
         place = F.struct("id", "th", "start")
-        least = windows.groupBy("w1", "w2").agg(F.min("id").alias("first_id"), F.min(place).alias("least"))
+        # Saved before the join, so that Spark can split the places of one very common window among tasks.
+        least = saved(windows.groupBy("w1", "w2").agg(F.min("id").alias("first_id"), F.min(place).alias("least")), "first-windows")
         later = F.col("least") < place if unit.within else F.col("first_id") < F.col("id")
         spans = spans.unionByName(windows.join(least, ["w1", "w2"]).where(later).select("id", "th", "start", (F.col("start") + unit.window).cast("int").alias("end")))
     return spans

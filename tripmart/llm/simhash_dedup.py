@@ -66,8 +66,8 @@ def segment_counts(fp: Column) -> Column:
 def near_pairs(prints: DataFrame, distance: int, cell_limit: int = 2_000) -> DataFrame:
     """(a, b): links between fingerprints (column fp) that differ in 1 to ``distance`` bits.
 
-    Where a grid cell holds more than ``cell_limit`` fingerprints and
-    ``distance`` is 2, its fingerprints are linked through the points one
+    Where a grid cell would compare more than the square of ``cell_limit`` pairs of a fingerprint
+    at home in it with a visitor, and ``distance`` is 2, both are linked through the points one
     bit away from them instead: two fingerprints are within 2 bits exactly if
     they share such a point, themselves included, and at most 65
     fingerprints share one. That keeps every chain of links without making all pairs.
@@ -87,9 +87,9 @@ def near_pairs(prints: DataFrame, distance: int, cell_limit: int = 2_000) -> Dat
             step = F.when(count == 0, F.lit(_signed(1 << (2 * s)))).when(count == 1, F.lit(_signed(3 << (2 * s))))
             visits.append(F.when(step.isNotNull(), F.struct(F.lit(part).alias("part"), own.bitwiseXOR(step).alias("cell"))))
     home = prints.select("fp", F.inline(F.array(*homes)))
-    crowded = saved(home.groupBy("part", "cell").count().where(F.col("count") > (cell_limit if distance == 2 else 2**62)), "crowded-cells")
     visit = prints.select("fp", F.inline(F.filter(F.array(*visits), lambda v: v.isNotNull())))
-    if crowded.isEmpty():
+    crowded = _crowded_cells(home, visit, cell_limit) if distance == 2 else None
+    if crowded is None or crowded.isEmpty():
         dense = None
     else:
         dense = home.join(crowded, ["part", "cell"], "left_semi").select("fp").distinct()
@@ -101,6 +101,14 @@ def near_pairs(prints: DataFrame, distance: int, cell_limit: int = 2_000) -> Dat
     return found.unionByName(_through_points(dense, visit, crowded))
 
 
+def _crowded_cells(home: DataFrame, visit: DataFrame, cell_limit: int) -> DataFrame:
+    """(part, cell) of the cells with more than ``cell_limit`` squared pairs of a home and a visiting fingerprint."""
+    at_home = home.groupBy("part", "cell").agg(F.count("*").alias("homes"))
+    visitors = visit.groupBy("part", "cell").agg(F.count("*").alias("visitors"))
+    pairs = F.col("homes").cast("double") * F.col("visitors")
+    return saved(at_home.join(visitors, ["part", "cell"]).where(pairs > cell_limit**2).select("part", "cell"), "crowded-cells")
+
+
 def _through_points(dense: DataFrame, visit: DataFrame, crowded: DataFrame) -> DataFrame:
     """Links of the fingerprints in crowded cells and those that visit them, through shared points."""
     several = visit.join(crowded, ["part", "cell"], "left_semi").select("fp").unionByName(dense).distinct()
