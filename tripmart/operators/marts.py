@@ -105,9 +105,15 @@ def _mean(total: str, count: str) -> Column:
 def daily_borough(cube: DataFrame, zones: ZoneDimension) -> DataFrame:
     """Day x day name x weekend x pickup borough x dropoff borough; 16 columns."""
     named = join_zone(join_zone(cube, zones, "PULocationID", "pickup"), zones, "DOLocationID", "dropoff")
-    rolled = _with_day(_rollup(named, ["trip_date", "pickup_borough", "dropoff_borough"]))
+    out = borough_rows(_rollup(named, ["trip_date", "pickup_borough", "dropoff_borough"]))
+    assert out.columns == DAILY_BOROUGH.fieldNames()
+    return out
+
+
+def borough_rows(rolled: DataFrame, *also: str) -> DataFrame:
+    """Rows of the borough mart from sums per day and borough pair; columns of ``also`` are kept beside them."""
     keys = ["trip_date", "day_of_week", "is_weekend", "pickup_borough", "dropoff_borough"]
-    out = rolled.select(
+    out = _with_day(rolled).select(
         *keys,
         F.col("trips").alias("trip_count"),
         F.col("amount_sum").cast(D12).alias("total_revenue"),
@@ -118,10 +124,9 @@ def daily_borough(cube: DataFrame, zones: ZoneDimension) -> DataFrame:
         _mean("miles_sum", "miles_n").alias("avg_trip_distance"),
         _mean("duration_sum", "duration_n").alias("avg_trip_duration"),
         _mean("amount_sum", "amount_n").alias("avg_fare_per_trip"),
+        *also,
     )
-    out = _date_parts(out, ["year", "month"])
-    assert out.columns == DAILY_BOROUGH.fieldNames()
-    return out
+    return _date_parts(out, ["year", "month"])
 
 
 def daily_zone(cube: DataFrame, zones: ZoneDimension) -> DataFrame:

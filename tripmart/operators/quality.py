@@ -7,13 +7,15 @@ missing request time rejects the row through the ordering rule.
 
 from __future__ import annotations
 
+from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tripmart.functions.decimals import percent_of
+from tripmart.operators.normalize import normalized_columns
 
 # Operator licences the feed may carry.
 KNOWN_LICENCES = ["HV0002", "HV0003", "HV0004", "HV0005"]
@@ -142,6 +144,21 @@ def rejection_counts(normalized: DataFrame, rules: list[tuple[str, Column]] | No
     return out.orderBy(*by) if by else out
 
 
+def judged_landings(landed: DataFrame, max_rejection_pct: float) -> DataFrame:
+    """One row per landing of a file: its rejection figures and whether it may be published.
+
+    A landing passes if less than ``max_rejection_pct`` percent of its rows break a
+    rule. ``status`` is held_back for one that fails, published for a file's latest
+    that passes and superseded for earlier ones.
+    """
+    landing = ["source_file", "file_landed_at"]
+    counts = rejection_counts(landed.select(*landing, *normalized_columns()), by=landing)
+    good = F.col("rejected_count") * 100 < F.lit(Decimal(str(max_rejection_pct))) * F.col("initial_count")
+    last_good = F.max(F.when(good, F.col("file_landed_at"))).over(Window.partitionBy("source_file"))
+    status = F.when(~good, "held_back").when(F.col("file_landed_at") == last_good, "published").otherwise("superseded")
+    return counts.select(*landing, "initial_count", "rejected_count", "rejection_pct", status.alias("status"))
+
+
 def rejection_reasons(normalized: DataFrame, rules: list[tuple[str, Column]] | None = None) -> DataFrame:
     """Failures per rule (rule, failed), one row per rule, in rule order."""
     rules = rules if rules is not None else trip_rules()
@@ -194,8 +211,6 @@ def landing_audit(landed: DataFrame) -> DataFrame:
     (rows minus the previous landing's, NULL for a first landing). Rows are reduced to one per
     landing before the window, which then sees a handful of rows per file.
     """
-    from pyspark.sql import Window
-
     per = landed.groupBy("source_file", "file_landed_at").agg(
         F.min("year").alias("year"), F.min("month").alias("month"), F.count(F.lit(1)).alias("rows"))
     w = Window.partitionBy("source_file").orderBy("file_landed_at")

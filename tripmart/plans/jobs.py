@@ -19,6 +19,8 @@ from tripmart.operators import quality, reports
 from tripmart.operators.analytics import table_row_counts
 from tripmart.operators.demand import forecast_zone_demand as forecast
 from tripmart.operators.enrich import unmatched_zone_trips as unmatched_ids
+from tripmart.operators.fleet import fleet_peak_load as peak_load
+from tripmart.operators.history import borough_mart_history as mart_history
 from tripmart.operators.landings import first_and_current
 from tripmart.operators.landings import landing_row_diff as row_diff
 from tripmart.operators.layout import compact_files, zorder_cluster
@@ -29,7 +31,7 @@ from tripmart.operators.normalize import normalized_columns
 from tripmart.schemas import BRONZE_TRIPS, MART_PARTITIONS, SILVER_TRIPS
 from tripmart.session import new_run_folder, save_point
 from tripmart.sources import landing, serving
-from tripmart.sources.tables import export_parquet, read_partition, require_new_folder
+from tripmart.sources.tables import export_parquet, read_partition, require_new_folder, write_table
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> Inputs:
@@ -428,6 +430,11 @@ def forecast_zone_demand(spark: SparkSession, data_dir: str, first_day: str = "2
     return forecast(layers.silver_trips(_inputs(spark, data_dir)), date.fromisoformat(first_day))
 
 
+def fleet_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips under way at once at each licence's busiest moment of every day."""
+    return peak_load(layers.silver_trips(_inputs(spark, data_dir)))
+
+
 def executive_summary(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """Eight headline figures from the marts stored below ``tables``; without it the marts are built and stored first."""
     paths = {name: os.path.join(tables, "gold", name) for name in MART_NAMES} if tables else _gold(spark, data_dir)[1]
@@ -580,3 +587,24 @@ def named_layer_tables(spark: SparkSession, data_dir: str, tables: str | None =
     paths = {f"{database}.{name}" if database else name: path for name, path in table_paths(tables).items()}
     catalog.name_tables(spark, paths)
     return catalog.describe_tables(spark, list(paths))
+
+
+def publish_trusted_landings(spark: SparkSession, data_dir: str, tables: str | None = None, max_rejection_pct: float = 5) -> DataFrame:
+    """Write silver trips and marts below ``tables`` from landings with few rejected rows only; a verdict per landing.
+
+    ``tables`` must be a folder without files; without it a new folder of the shared checkpoint folder is taken.
+    """
+    from tripmart.plans.refresh import publish_trusted
+
+    if tables:
+        require_new_folder(spark, tables)
+    return publish_trusted(_inputs(spark, data_dir), tables or new_run_folder(spark, "trusted"), max_rejection_pct)
+
+
+def borough_mart_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every state the daily borough mart ever had, a row per unchanged period, and read it back."""
+    inputs = _inputs(spark, data_dir)
+    history = mart_history(inputs.landed, layers.zone_dimension(inputs))
+    path = f"{new_run_folder(spark, 'history')}/daily_borough_history"
+    write_table(history.hint("rebalance", "year", "month"), path, ["year", "month"])
+    return spark.read.schema(history.schema).parquet(path).select(*history.columns)

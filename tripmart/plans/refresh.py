@@ -19,7 +19,8 @@ from tripmart.operators.analytics import table_row_counts
 from tripmart.operators.enrich import ZoneDimension
 from tripmart.operators.marts import build_marts, trip_cube
 from tripmart.operators.normalize import clean_zones, normalize_trips
-from tripmart.operators.quality import all_rules_pass
+from tripmart.operators.landings import rows_of_landings
+from tripmart.operators.quality import all_rules_pass, judged_landings
 from tripmart.operators.sizing import broadcast_if_small, writer_tasks
 from tripmart.plans import layers
 from tripmart.plans.layers import MART_NAMES, Inputs
@@ -163,9 +164,23 @@ def refresh_all(inputs: Inputs, root: str) -> DataFrame:
     layers.write_silver(bronze, paths["silver_trips"])
     write_table(clean_zones(spark.read.parquet(paths["bronze_zones"])), paths["silver_zones"])
 
-    silver = layers.read_silver(spark, paths["silver_trips"])
-    zones = ZoneDimension.of(layers.read_silver_zones(spark, paths["silver_zones"]))
-    cube = save_point(trip_cube(silver))
-    layers.write_marts(build_marts(None, zones, cube=cube), os.path.join(root, "gold"))
+    _write_marts(spark, paths["silver_trips"], ZoneDimension.of(layers.read_silver_zones(spark, paths["silver_zones"])), root)
     _export(spark, paths, root)
     return table_row_counts({name: spark.read.parquet(path) for name, path in paths.items()})
+
+
+def _write_marts(spark: SparkSession, silver_path: str, zones: ZoneDimension, root: str) -> None:
+    cube = save_point(trip_cube(layers.read_silver(spark, silver_path)))
+    layers.write_marts(build_marts(None, zones, cube=cube), os.path.join(root, "gold"))
+
+
+def publish_trusted(inputs: Inputs, root: str, max_rejection_pct: float) -> DataFrame:
+    """Write silver trips and the three marts from the published landings only (see ``judged_landings``, which is returned).
+
+    A file whose new copy is held back keeps its last good copy in all tables; one without a good copy is left out.
+    """
+    judged = save_point(judged_landings(inputs.landed, max_rejection_pct))
+    silver_path = table_paths(root)["silver_trips"]
+    layers.write_silver(rows_of_landings(inputs.landed, judged.where("status = 'published'")), silver_path)
+    _write_marts(inputs.spark, silver_path, layers.zone_dimension(inputs), root)
+    return judged
