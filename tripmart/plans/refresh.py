@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from tripmart.operators.analytics import table_row_counts
 from tripmart.operators.enrich import ZoneDimension
-from tripmart.operators.marts import build_marts, trip_cube
+from tripmart.operators.marts import build_marts, gathered, trip_cube
 from tripmart.operators.normalize import clean_zones, normalize_trips
 from tripmart.operators.landings import rows_of_landings
 from tripmart.operators.quality import all_rules_pass, judged_landings
-from tripmart.operators.sizing import broadcast_if_small, writer_tasks
+from tripmart.operators.sizing import broadcast_if_small
 from tripmart.plans import layers
 from tripmart.plans.layers import MART_NAMES, Inputs
 from tripmart.schemas import BRONZE_TRIPS, MART_PARTITIONS, MART_SCHEMAS, SILVER_TRIPS
@@ -82,8 +82,7 @@ def _replace_marts(silver: DataFrame, zones: ZoneDimension, mart_paths: dict[str
     """Rebuild ``months`` of every mart from ``silver``, which holds at least these months."""
     built = build_marts(None, zones, cube=save_point(trip_cube(silver.where(in_months(months)))))
     for name, mart in built.items():
-        parts = MART_PARTITIONS[name]
-        replace_months(mart.repartition(writer_tasks(mart), *parts), mart_paths[name], months, parts)
+        replace_months(gathered(mart, name), mart_paths[name], months, MART_PARTITIONS[name])
 
 
 def refresh_silver_months(inputs: Inputs, silver_path: str, months: DataFrame) -> None:
